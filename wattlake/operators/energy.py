@@ -41,9 +41,14 @@ def join_certificates(certificates: DataFrame, matched: DataFrame) -> DataFrame:
     """The analysis table: matched consumption rows joined to certificates on
     ``identifiant_ban = id``, every pair kept.
 
-    The certificate's ``id`` (its feed line) is renamed ``certificate_line_id``.
+    Certificate columns whose names clash with matched-consumption columns are
+    renamed: the certificate's feed-line ``id`` becomes ``certificate_line_id``
+    and any other clash ``x`` (such as the assessor's ``adresse_brute``) becomes
+    ``dpe_x``.
     """
-    certs = certificates.withColumnRenamed("id", CERTIFICATE_LINE_ID)
+    clashes = {c: (CERTIFICATE_LINE_ID if c == "id" else f"dpe_{c}")
+               for c in certificates.columns if c in matched.columns}
+    certs = certificates.withColumnsRenamed(clashes)
     return matched.join(certs, matched["id"] == certs["identifiant_ban"], "inner")
 
 
