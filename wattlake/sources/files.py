@@ -1,10 +1,12 @@
 """File readers: headed CSV (text, typed, sharded), JSON and Parquet.
 
-CSV is read and written with the same dialect everywhere: ``"`` quotes
-doubled inside values, no whitespace trimming, an unquoted empty field is
-null and a quoted empty field is the empty string. Text therefore round-trips
-byte for byte. ``FAILFAST`` stops a job on a malformed line instead of
-silently loading a row of nulls.
+CSV is read and written with one dialect everywhere: ``"`` quotes, doubled
+inside values, and no whitespace trimming. A null is written as an empty
+unquoted field and an empty string as ``""``; the reader keeps them apart
+(its null marker is a NUL character, which text never holds, so only an
+unquoted empty field reads as null). Text therefore round-trips byte for byte.
+``FAILFAST`` stops a job on a malformed line instead of silently loading a
+row of nulls.
 """
 
 from __future__ import annotations
@@ -20,13 +22,13 @@ CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": "",
 }
+CSV_READ_NULL = "\u0000"
 
 
 def _csv_reader(spark: SparkSession, sep: str, mode: str, multi_line: bool):
-    return (spark.read.options(**CSV_DIALECT).option("sep", sep).option("mode", mode)
+    return (spark.read.options(**CSV_DIALECT).option("nullValue", CSV_READ_NULL)
+            .option("sep", sep).option("mode", mode)
             .option("multiLine", str(multi_line).lower()))
 
 
@@ -73,7 +75,8 @@ def read_csv_shards(spark: SparkSession, directory: str, sep: str = ";",
     """Every shard of a directory (for example one gzip file per department) as
     one table of text columns. Gzip files cannot be split, so parallelism comes
     from the number of shards."""
-    return _csv_reader(spark, sep, "FAILFAST", False).option("pathGlobFilter", pattern).csv(directory)
+    return (_csv_reader(spark, sep, "FAILFAST", False).option("pathGlobFilter", pattern)
+            .option("recursiveFileLookup", "true").csv(directory))
 
 
 def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
