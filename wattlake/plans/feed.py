@@ -80,3 +80,33 @@ def upsert_certificates_from_feed(spark: SparkSession, root: str,
     initial_certificate_table(spark, root).write.mode("overwrite").parquet(target)
     pages = T.feed_pages(spark, root)
     return upsert_into(spark, target, feed_records(pages))
+
+
+FEED_COMPLETENESS_SQL = """
+WITH j AS (
+  SELECT dataset, page_no, fetched_at,
+    CASE WHEN json_valid(body) THEN body END::JSON AS doc
+  FROM dpe_feed_pages
+),
+s AS (
+  SELECT dataset, page_no, fetched_at,
+    coalesce(json_type(doc) = 'OBJECT' AND json_type(doc, '$.results') = 'ARRAY', false)
+      AS parseable,
+    coalesce(json_type(doc) = 'OBJECT' AND json_type(doc, '$.results') = 'ARRAY'
+             AND coalesce(json_type(doc, '$.next'), 'NULL') = 'NULL', false) AS ended
+  FROM j
+),
+late AS (
+  SELECT a.dataset, count(*) AS late_rows FROM s a
+  WHERE EXISTS (SELECT 1 FROM s b WHERE b.dataset = a.dataset AND b.page_no < a.page_no
+                AND b.fetched_at > a.fetched_at)
+  GROUP BY a.dataset
+)
+SELECT s.dataset, count(DISTINCT page_no) AS pages, max(page_no) AS max_page,
+  max(page_no) - count(DISTINCT page_no) AS missing_pages,
+  count(*) - count(DISTINCT page_no) AS refetched_rows,
+  count(*) FILTER (WHERE NOT parseable) AS unparseable_rows,
+  coalesce(max(late.late_rows), 0) AS late_rows,
+  NOT bool_or(ended) AS unended
+FROM s LEFT JOIN late USING (dataset)
+GROUP BY s.dataset"""
