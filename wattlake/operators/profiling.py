@@ -77,12 +77,22 @@ def validation_rules(df: DataFrame, date_columns=CERTIFICATE_DATE_COLUMNS,
 
 
 def validation_report(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows breaking each type rule, per column; only rules with failures are reported."""
+    """Rows breaking each type rule, per column; only rules with failures are reported.
+
+    Each row is unpivoted into one (column, rule, text) entry per checked
+    column, so a single small expression checks every column and the
+    aggregation state is one counter per (column, rule), however wide the table.
+    """
     rules = validation_rules(df)
-    agg = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(rules)])
-    labels = [(table_name, c, r) for c, r, _ in rules]
-    out = _unpivot_counts(agg, labels, ("table_name", "column_name", "rule"), "failing_rows")
-    return out.filter(F.col("failing_rows") > 0)
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("rule"),
+                                 _q(c).cast("string").alias("v")) for c, r, _ in rules])
+    v = F.col("v")
+    failing = (F.when(F.col("rule") == "date", v.isNotNull() & year_of(v).isNull())
+               .when(F.col("rule") == "number", v.isNotNull() & coerce_numeric(v).isNull())
+               .otherwise(v.isNull() | (v == F.lit(""))))
+    return (df.select(F.inline(entries)).filter(failing)
+            .groupBy("column_name", "rule").agg(F.count(F.lit(1)).alias("failing_rows"))
+            .select(F.lit(table_name).alias("table_name"), "column_name", "rule", "failing_rows"))
 
 
 def approx_distinct_by(df: DataFrame, keys: Sequence[str], value: Column,
