@@ -24,6 +24,7 @@ from wattlake.functions.energy import (
     tariff_cost,
 )
 from wattlake.functions.numbers import coerce_numeric, safe_divide
+from wattlake.operators.quantiles import exact_median, exact_quantiles
 from wattlake.schemas import (
     CLASS_TARGET_KWH_M2,
     GAP_BAND_KWH,
@@ -181,14 +182,28 @@ def renovation_scenarios(scenarios: DataFrame) -> DataFrame:
 def gap_by_label(measured: DataFrame) -> DataFrame:
     """Rows, mean and exact median gap per certified label, before any gap filter.
 
-    ``median`` is an exact percentile; Spark computes it per group with a
-    shuffle on the label.
+    Counts and means are one partial aggregation; the medians come from a
+    range-partitioned sort (see ``wattlake.operators.quantiles``), so a label
+    holding most rows is never gathered into one task. Only one row per label
+    is joined back.
     """
-    return (measured.filter(F.col("gap_kwh").isNotNull())
-            .groupBy("etiquette_dpe")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.avg("gap_kwh").alias("mean_gap_kwh"),
-                 F.median("gap_kwh").alias("median_gap_kwh")))
+    rows = measured.filter(F.col("gap_kwh").isNotNull())
+    stats = rows.groupBy("etiquette_dpe").agg(F.count(F.lit(1)).alias("rows"),
+                                              F.avg("gap_kwh").alias("mean_gap_kwh"))
+    medians = exact_median(rows, ["etiquette_dpe"], "gap_kwh")
+    spark = measured.sparkSession
+    med = spark.createDataFrame([(k[0], v) for k, v in medians.items()],
+                                "etiquette_dpe string, median_gap_kwh double")
+    joined = stats.join(F.broadcast(med), stats["etiquette_dpe"].eqNullSafe(med["etiquette_dpe"]),
+                        "left")
+    return joined.select(stats["etiquette_dpe"], "rows", "mean_gap_kwh", "median_gap_kwh")
+
+
+def exact_gap_quantiles(measured: DataFrame, quantiles=(0.1, 0.25, 0.5, 0.75, 0.9)) -> DataFrame:
+    """Per year, the gap at rank ceil(q * n) of the non-null gaps, for each q."""
+    found = exact_quantiles(measured, ["annee"], "gap_kwh", quantiles)
+    rows = [(k[0], float(q), float(v)) for k, qs in found.items() for q, v in qs.items()]
+    return measured.sparkSession.createDataFrame(rows, "annee int, q double, gap_kwh double")
 
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)

@@ -211,6 +211,20 @@ SELECT etiquette_dpe, count(*) AS rows, avg(gap_kwh) AS mean_gap_kwh,
 FROM measured WHERE gap_kwh IS NOT NULL GROUP BY etiquette_dpe"""
 
 
+def exact_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact deciles and quartiles of the gap per year over all analysis rows."""
+    return ops.exact_gap_quantiles(T.measured_analysis(spark, root))
+
+
+EXACT_GAP_QUANTILES_SQL = "WITH " + MEASURED_SQL + """,
+g AS (SELECT annee, gap_kwh, row_number() OVER (PARTITION BY annee ORDER BY gap_kwh) AS rn,
+             count(*) OVER (PARTITION BY annee) AS n
+      FROM measured WHERE gap_kwh IS NOT NULL),
+qs(q) AS (VALUES (0.1::DOUBLE), (0.25), (0.5), (0.75), (0.9))
+SELECT g.annee, qs.q, g.gap_kwh FROM g, qs
+WHERE g.rn = least(g.n, greatest(1, ceil(qs.q * g.n - 1e-9)))"""
+
+
 def approx_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate deciles and quartiles of the gap per year over all analysis rows."""
     return ops.approx_gap_quantiles(T.measured_analysis(spark, root))
