@@ -106,8 +106,8 @@ def standardize(df: DataFrame, cols: Sequence[str], scaling: Scaling | None = No
     return df.withColumns({c: scaling.standardize(c) for c in cols})
 
 
-def clustering_measures(certs: DataFrame, keep: Sequence[str] = ("n_dpe", "i")) -> DataFrame:
-    """The nineteen segmentation features of a certificate table, as numbers.
+def clustering_measure_columns() -> dict:
+    """The nineteen segmentation features as expressions over a certificate table.
 
     Seventeen are certificate measures read from text; two are the gaps
     between primary and final energy, in total and per m2.
@@ -122,6 +122,12 @@ def clustering_measures(certs: DataFrame, keep: Sequence[str] = ("n_dpe", "i"))
                 "conso_5_usages_m2_e_finale")
         else:
             cols[f] = coerce_numeric(f)
+    return cols
+
+
+def clustering_measures(certs: DataFrame, keep: Sequence[str] = ("n_dpe", "i")) -> DataFrame:
+    """``keep`` columns and the nineteen segmentation features, as numbers."""
+    cols = clustering_measure_columns()
     return certs.select(*[_q(k) for k in keep], *[c.alias(n) for n, c in cols.items()])
 
 
