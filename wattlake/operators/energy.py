@@ -182,21 +182,14 @@ def renovation_scenarios(scenarios: DataFrame) -> DataFrame:
 def gap_by_label(measured: DataFrame) -> DataFrame:
     """Rows, mean and exact median gap per certified label, before any gap filter.
 
-    Counts and means are one partial aggregation; the medians come from a
-    range-partitioned sort (see ``wattlake.operators.quantiles``), so a label
-    holding most rows is never gathered into one task. Only one row per label
-    is joined back.
+    All three come from one range-partitioned sort (see
+    ``wattlake.operators.quantiles``), so a label holding most rows is never
+    gathered into one task; one row per label comes back.
     """
-    rows = measured.filter(F.col("gap_kwh").isNotNull())
-    stats = rows.groupBy("etiquette_dpe").agg(F.count(F.lit(1)).alias("rows"),
-                                              F.avg("gap_kwh").alias("mean_gap_kwh"))
-    medians = exact_median(rows, ["etiquette_dpe"], "gap_kwh")
-    spark = measured.sparkSession
-    med = spark.createDataFrame([(k[0], v) for k, v in medians.items()],
-                                "etiquette_dpe string, median_gap_kwh double")
-    joined = stats.join(F.broadcast(med), stats["etiquette_dpe"].eqNullSafe(med["etiquette_dpe"]),
-                        "left")
-    return joined.select(stats["etiquette_dpe"], "rows", "mean_gap_kwh", "median_gap_kwh")
+    stats = exact_median(measured, ["etiquette_dpe"], "gap_kwh")
+    rows = [(k[0], n, mean, median) for k, (n, mean, median) in stats.items()]
+    return measured.sparkSession.createDataFrame(
+        rows, "etiquette_dpe string, rows bigint, mean_gap_kwh double, median_gap_kwh double")
 
 
 def exact_gap_quantiles(measured: DataFrame, quantiles=(0.1, 0.25, 0.5, 0.75, 0.9)) -> DataFrame:

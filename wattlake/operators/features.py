@@ -151,11 +151,11 @@ def category_labels(df: DataFrame, cols: Sequence[str], max_labels: int = 1_000_
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("k"), category_text(_q(c)).alias("v"))
         for i, c in enumerate(cols)])).alias("p")).select("p.k", "p.v").distinct()
-    n = pairs.count()
-    if n > max_labels:
-        raise ValueError(f"{n} category labels exceed max_labels={max_labels}")
+    found = pairs.limit(max_labels + 1).collect()
+    if len(found) > max_labels:
+        raise ValueError(f"more than max_labels={max_labels} category labels")
     labels: list[list[str]] = [[] for _ in cols]
-    for row in pairs.toLocalIterator():
+    for row in found:
         labels[row["k"]].append(row["v"])
     return [sorted(ls) for ls in labels]
 

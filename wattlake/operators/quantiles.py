@@ -5,8 +5,9 @@ group into one buffer, which breaks when one group holds a large share of the
 rows. Here the values are range-partitioned and sorted by (group, value), so a
 large group spreads over many partitions; per-partition counts (one small row
 per partition and group) locate each requested rank, and only the rows at
-those ranks are fetched. The sorted copy is checkpointed so both passes see
-the same partitioning.
+those ranks are fetched. The sorted copy is persisted, so both passes read
+the same partitions of one physical plan (a lost block is recomputed from the
+same shuffle and range bounds).
 """
 
 from __future__ import annotations
@@ -18,19 +19,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.session import materialize
+from pyspark.storagelevel import StorageLevel
 
 
 def _sorted_with_positions(df: DataFrame, groups: Sequence[str], value: str,
                            partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    data = df.select(*groups, value).filter(F.col(value).isNotNull())
+    # The range bounds are sampled from the input before the shuffle reads
+    # it, so the projected input is cached to be computed once.
+    data = df.select(*groups, value).filter(F.col(value).isNotNull()).persist(
+        StorageLevel.MEMORY_AND_DISK)
     ranged = (data.repartitionByRange(n_parts, *groups, value)
               .sortWithinPartitions(*groups, value)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
-    return materialize(ranged)
+    return ranged.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def values_at_ranks(df: DataFrame, groups: Sequence[str], value: str,
@@ -38,14 +42,18 @@ def values_at_ranks(df: DataFrame, groups: Sequence[str], value: str,
     """Values at 1-based ranks within each group, ascending, nulls skipped.
 
     ``ranks_for(n)`` gives the ranks wanted for a group of n values. Returns
-    {group key tuple: (n, {rank: value})}.
+    {group key tuple: (n, {rank: value}, sum of values)}.
     """
     ranked = _sorted_with_positions(df, groups, value, partitions)
     stats = (ranked.groupBy("_pid", *groups)
-             .agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_m0")).collect())
+             .agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_m0"),
+                  F.sum(value).alias("_s")).collect())
     per_group = defaultdict(list)
+    totals: dict = defaultdict(float)
     for r in stats:
-        per_group[tuple(r[g] for g in groups)].append((r["_pid"], r["_c"], r["_m0"]))
+        key = tuple(r[g] for g in groups)
+        per_group[key].append((r["_pid"], r["_c"], r["_m0"]))
+        totals[key] += float(r["_s"])
     wanted = {}
     sizes = {}
     for key, parts in per_group.items():
@@ -65,7 +73,8 @@ def values_at_ranks(df: DataFrame, groups: Sequence[str], value: str,
         for r in rows:
             key, rank = wanted[r["_mid"]]
             found[key][rank] = r[value]
-    return {key: (sizes[key], found[key]) for key in sizes}
+    ranked.unpersist()
+    return {key: (sizes[key], found[key], totals[key]) for key in sizes}
 
 
 def median_ranks(n: int) -> list[int]:
@@ -74,12 +83,13 @@ def median_ranks(n: int) -> list[int]:
 
 
 def exact_median(df: DataFrame, groups: Sequence[str], value: str) -> dict:
-    """Median per group (the mean of the two middle values for an even count)."""
+    """Per group: (count, mean, median), the median of an even count being the
+    mean of the two middle values; nulls skipped."""
     found = values_at_ranks(df, groups, value, median_ranks)
     result = {}
-    for key, (n, vals) in found.items():
+    for key, (n, vals, total) in found.items():
         lo, hi = median_ranks(n)
-        result[key] = (float(vals[lo]) + float(vals[hi])) / 2.0
+        result[key] = (n, total / n, (float(vals[lo]) + float(vals[hi])) / 2.0)
     return result
 
 
@@ -92,4 +102,5 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
                     qs: Sequence[float]) -> dict:
     """For each group: {q: value at rank ceil(q * n)}."""
     found = values_at_ranks(df, groups, value, lambda n: [quantile_rank(n, q) for q in qs])
-    return {key: {q: vals[quantile_rank(n, q)] for q in qs} for key, (n, vals) in found.items()}
+    return {key: {q: vals[quantile_rank(n, q)] for q in qs}
+            for key, (n, vals, _) in found.items()}
