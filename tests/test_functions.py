@@ -120,3 +120,26 @@ def test_renovation_worked_cases(spark):
     assert round(to_d["cost_eur"], 2) == 1012.69
     assert to_d["direction"] == "increase"
     assert not math.isnan(to_d["delta_kwh_per_m2"])
+
+
+def test_flatten_struct_columns(spark):
+    from wattlake.operators.tables import flatten_struct_columns
+    df = spark.createDataFrame([((1, (2, "x")), [1, 2])],
+                               "a struct<b:int, c:struct<d:int, e:string>>, arr array<int>")
+    out = flatten_struct_columns(df)
+    assert out.columns == ["a.b", "a.c.d", "a.c.e", "arr"]
+    assert out.first()[3] == [1, 2]
+
+
+def test_project_and_filters(spark):
+    from wattlake.operators.tables import (filter_equals, project_as_text, project_columns,
+                                           union_by_position)
+    df = spark.createDataFrame([(1, "a", 2.5), (2, None, 1.0)], "k int, s string, x double")
+    assert project_columns(df, ["s", "k", "s"]).columns == ["s", "k"]
+    with pytest.raises(ValueError, match="nope"):
+        project_columns(df, ["k", "nope"])
+    text = project_as_text(df, ["k", "missing"])
+    assert text.dtypes == [("k", "string"), ("missing", "string")]
+    assert filter_equals(df, {"k": 1}).count() == 1
+    assert filter_equals(df, {"s": None}).count() == 0
+    assert union_by_position([df, df]).count() == 4
