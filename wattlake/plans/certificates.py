@@ -4,7 +4,6 @@ data-quality profiles."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattlake.functions import category_text, coerce_numeric, energy_class, year_of
 from wattlake.operators import profiling

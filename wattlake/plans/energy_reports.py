@@ -8,11 +8,12 @@ lazy DataFrame. The SQL constants state the same results over the raw tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattlake.operators import energy as ops
+from wattlake.operators.addresses import distinct_matched_addresses as distinct_matched
+from wattlake.operators.tables import numeric_columns
 from wattlake.plans import tables as T
-from wattlake.schemas import PER_SITE_MWH
+from wattlake.schemas import CONSUMPTION_MEASURES, PER_SITE_MWH
 
 # --- SQL building blocks over the raw tables --------------------------------
 
@@ -232,15 +233,12 @@ def approx_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def project_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Numeric columns of the analysis table usable as model features."""
-    from wattlake.operators.tables import numeric_columns
-    from wattlake.schemas import CONSUMPTION_MEASURES
     return numeric_columns(T.analysis_table(spark, root), exclude=CONSUMPTION_MEASURES)
 
 
 def distinct_matched_addresses(spark: SparkSession, root: str) -> DataFrame:
     """Distinct matched (year, normalised consumption address, registry id)."""
-    from wattlake.operators.addresses import distinct_matched_addresses as distinct
-    return distinct(T.staged_consumption(spark, root))
+    return distinct_matched(T.staged_consumption(spark, root))
 
 
 DISTINCT_MATCHED_ADDRESSES_SQL = "WITH " + STAGED_SQL + """
