@@ -16,6 +16,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from wattlake.functions.numbers import DECIMAL_TEXT, coerce_numeric, nan_to_null
 from wattlake.operators.features import Scaling, fit_scaling
@@ -54,7 +55,8 @@ def fit_consumption_model(df: DataFrame, features: Sequence[str], label: str,
                           prefix: str = "_z_") -> PipelineModel:
     """Fit the bundle on rows with a label: mean imputation and population
     standardisation fitted on those rows, then least squares with intercept."""
-    train = training_rows(df, label)
+    train = training_rows(df, label).select(*features, "_label").persist(
+        StorageLevel.MEMORY_AND_DISK)
     numeric = train.select(*[coerce_numeric(f).alias(f) for f in features])
     scaling = fit_scaling(numeric, features)
     scaler = SQLTransformer(statement=scaling_statement(scaling, prefix))
@@ -62,7 +64,9 @@ def fit_consumption_model(df: DataFrame, features: Sequence[str], label: str,
     regression = LinearRegression(featuresCol=FEATURES_COL, labelCol="_label",
                                   predictionCol=PREDICTION_COL, regParam=0.0, elasticNetParam=0.0,
                                   standardization=False, fitIntercept=True, solver="normal")
-    return Pipeline(stages=[scaler, assembler, regression]).fit(train)
+    model = Pipeline(stages=[scaler, assembler, regression]).fit(train)
+    train.unpersist()
+    return model
 
 
 def model_features(model: PipelineModel, prefix: str = "_z_") -> list[str]:
