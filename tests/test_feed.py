@@ -117,3 +117,23 @@ def test_upsert_is_idempotent_and_newest_wins(spark, sf, tmp_path):
         "etiquette_dpe", F.lit("Y"))
     merged = P.upsert_into(spark, target, older)
     assert merged.filter(F.col("n_dpe") == n).first()["etiquette_dpe"] == "Z"
+
+
+def test_small_merge_rewrites_one_bucket(spark, sf, tmp_path):
+    import os
+    target = str(tmp_path / "certs")
+    P.upsert_certificates_from_feed(spark, sf, target)
+
+    def files():
+        out = {}
+        for d in sorted(os.listdir(target)):
+            if d.startswith("key_bucket="):
+                out[d] = sorted(f for f in os.listdir(os.path.join(target, d)) if f.endswith(".parquet"))
+        return out
+
+    before = files()
+    one = P.feed_records(T.feed_pages(spark, sf)).filter(F.col("n_dpe").isNotNull()).limit(1)
+    P.upsert_into(spark, target, one.withColumn("fetched_at", F.lit(datetime(2031, 1, 1))))
+    after = files()
+    changed = [d for d in before if before[d] != after.get(d)]
+    assert len(changed) == 1

@@ -48,22 +48,46 @@ def feed_records(pages: DataFrame) -> DataFrame:
     return parse_pages(distinct_fetches(pages))
 
 
-def upsert_into(spark: SparkSession, target: str, updates: DataFrame) -> DataFrame:
+KEY_BUCKETS = 64
+CERTIFICATE_COLUMNS = [*RECORD_COLUMNS, "fetched_at", "page_id"]
+
+
+def key_bucket(col: str = "n_dpe", buckets: int = KEY_BUCKETS):
+    """Hash bucket of the certificate number: the partition folder of a row."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int").alias("key_bucket")
+
+
+def write_certificate_table(df: DataFrame, target: str, buckets: int = KEY_BUCKETS) -> None:
+    """Write a certificate table partitioned by key bucket (rows without a number dropped)."""
+    (df.filter(F.col("n_dpe").isNotNull()).select(*CERTIFICATE_COLUMNS, key_bucket("n_dpe", buckets))
+     .write.mode("overwrite").partitionBy("key_bucket").parquet(target))
+
+
+def upsert_into(spark: SparkSession, target: str, updates: DataFrame,
+                buckets: int = KEY_BUCKETS) -> DataFrame:
     """Merge feed records into the certificate table stored at ``target``, in place.
 
-    The merged table is checkpointed to reliable storage before the target is
-    overwritten, so the overwrite never reads the files it replaces, and a lost
-    executor recomputes from the checkpoint rather than from a half-written
-    table. Merging the same records again changes nothing.
+    The table is partitioned by a hash bucket of the certificate number, so a
+    merge reads and rewrites only the buckets its records touch (partition
+    pruning, then a dynamic partition overwrite); other buckets are left as
+    they are. The merged buckets are checkpointed to reliable storage before
+    they are overwritten, so the overwrite never reads the files it replaces.
+    Merging the same records again changes nothing.
     """
-    current = spark.read.parquet(target)
-    columns = [*RECORD_COLUMNS, "fetched_at", "page_id"]
+    keyed = updates.filter(F.col("n_dpe").isNotNull()).select(
+        *CERTIFICATE_COLUMNS, "record_pos", key_bucket("n_dpe", buckets))
+    touched = [r[0] for r in keyed.select("key_bucket").distinct().collect()]
+    if not touched:
+        return spark.read.parquet(target).select(*CERTIFICATE_COLUMNS)
+    current = spark.read.parquet(target).filter(F.col("key_bucket").isin(touched))
+    columns = [*CERTIFICATE_COLUMNS, "key_bucket"]
     order = [F.col("fetched_at"), F.col("page_id"), F.col("record_pos")]
-    merged = merge_latest(current.select(*columns), updates.select(*columns, "record_pos"),
-                          "n_dpe", columns, order, [F.col("fetched_at"), F.col("page_id")])
+    merged = merge_latest(current.select(*columns), keyed, "n_dpe", columns, order,
+                          [F.col("fetched_at"), F.col("page_id")])
     staged = materialize(merged)
-    staged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("key_bucket").parquet(target))
+    return spark.read.parquet(target).select(*CERTIFICATE_COLUMNS)
 
 
 def initial_certificate_table(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +101,7 @@ def upsert_certificates_from_feed(spark: SparkSession, root: str,
                                   target: str | None = None) -> DataFrame:
     """Certificate table after merging the feed into it by certificate number."""
     target = target or scratch_path(spark, "certificates")
-    initial_certificate_table(spark, root).write.mode("overwrite").parquet(target)
+    write_certificate_table(initial_certificate_table(spark, root), target)
     pages = T.feed_pages(spark, root)
     return upsert_into(spark, target, feed_records(pages))
 
