@@ -53,10 +53,28 @@ def join_certificates(certificates: DataFrame, matched: DataFrame) -> DataFrame:
     return matched.join(certs, matched["id"] == certs["identifiant_ban"], "inner")
 
 
+def weighted_analysis(certificates: DataFrame, matched: DataFrame) -> DataFrame:
+    """The analysis table for the per-address reports, with repeats folded.
+
+    Matched consumption rows are first reduced to one row per (year, registry
+    id, metered kWh) with a ``weight`` (their count), before the join: rows
+    that differ only in fields the reports never read give identical pairs,
+    so folding them shrinks the join for addresses with many repeated or
+    fanned-out rows without changing any report. Rows without a metered value
+    are dropped (their gap is unknown, so no report keeps them).
+    """
+    folded = (matched.select("annee", "id", metered_kwh(PER_SITE_MWH).alias("metered_kwh"))
+              .filter(F.col("metered_kwh").isNotNull())
+              .groupBy("annee", "id", "metered_kwh").agg(F.count(F.lit(1)).alias("weight")))
+    return join_certificates(certificates, folded)
+
+
 def with_measures(analysis: DataFrame) -> DataFrame:
-    """Add metered, estimated, intensity and gap columns to analysis rows."""
+    """Add metered, estimated, intensity and gap columns to analysis rows
+    (``metered_kwh`` is kept when the rows already carry it)."""
+    if "metered_kwh" not in analysis.columns:
+        analysis = analysis.withColumn("metered_kwh", metered_kwh(PER_SITE_MWH))
     return (analysis
-            .withColumn("metered_kwh", metered_kwh(PER_SITE_MWH))
             .withColumn("surface_m2", coerce_numeric("surface_habitable_logement"))
             .withColumn("certificate_kwh_m2", coerce_numeric("conso_5_usages_par_m2_e_primaire"))
             .withColumn("estimated_kwh", estimated_kwh("certificate_kwh_m2", "surface_m2"))
@@ -82,12 +100,25 @@ def _first_record_order():
         F.col("i").isNull(), F.col("i"))
 
 
+def _weight(df: DataFrame):
+    return F.col("weight") if "weight" in df.columns else F.lit(1)
+
+
+def _mean(df: DataFrame, col: str):
+    """Mean of ``col`` over rows, each counted ``weight`` times; nulls skipped."""
+    w = _weight(df)
+    x = F.col(col)
+    return F.try_divide(F.sum(F.when(x.isNotNull(), x * w)),
+                        F.sum(F.when(x.isNotNull(), w)).cast("double"))
+
+
 def address_mean_intensity(measured: DataFrame) -> DataFrame:
-    """Per year and certified address: unweighted mean metered kWh/m2 and row count."""
+    """Per year and certified address: unweighted mean metered kWh/m2 over the
+    analysis rows (a folded row counts ``weight`` times) and their number."""
     return (measured.filter(F.col("adresse_ban").isNotNull())
             .groupBy("annee", "adresse_ban")
-            .agg(F.avg("metered_kwh_m2").alias("mean_metered_kwh_m2"),
-                 F.count(F.lit(1)).alias("rows")))
+            .agg(_mean(measured, "metered_kwh_m2").alias("mean_metered_kwh_m2"),
+                 F.sum(_weight(measured)).cast("bigint").alias("rows")))
 
 
 def address_first_record(measured: DataFrame, columns) -> DataFrame:
@@ -121,7 +152,7 @@ def address_report(measured: DataFrame, extra_first=()) -> DataFrame:
     agg = (filter_gap_band(measured).filter(F.col("adresse_ban").isNotNull())
            .groupBy("annee", "adresse_ban")
            .agg(F.min_by(rec, _first_record_order()).alias("first"),
-                F.avg("metered_kwh_m2").alias("mean_metered_kwh_m2")))
+                _mean(measured, "metered_kwh_m2").alias("mean_metered_kwh_m2")))
     out = agg.select(
         "annee", "adresse_ban", *[F.col(f"first.{c}").alias(c) for c in cols],
         "mean_metered_kwh_m2")

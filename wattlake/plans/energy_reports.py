@@ -92,7 +92,7 @@ SELECT annee, id, n_dpe, gap_kwh FROM measured WHERE gap_kwh BETWEEN -800 AND 10
 
 def address_mean_intensity(spark: SparkSession, root: str) -> DataFrame:
     """Mean metered kWh/m2 per year and certified address over gap-filtered rows."""
-    m = ops.filter_gap_band(T.measured_analysis(spark, root))
+    m = ops.filter_gap_band(T.report_analysis(spark, root))
     return ops.address_mean_intensity(m)
 
 
@@ -105,7 +105,7 @@ GROUP BY annee, adresse_ban"""
 
 def address_first_record(spark: SparkSession, root: str) -> DataFrame:
     """The first gap-filtered record of each year and certified address, nulls kept."""
-    m = ops.filter_gap_band(T.measured_analysis(spark, root))
+    m = ops.filter_gap_band(T.report_analysis(spark, root))
     return ops.address_first_record(
         m, ["n_dpe", "id", "metered_kwh", "type_installation_chauffage", "modele_dpe"])
 
@@ -127,7 +127,7 @@ FROM first"""
 def address_energy_report(spark: SparkSession, root: str) -> DataFrame:
     """Per year and certified address: metered against estimated use and the
     class the meter implies."""
-    return ops.address_report(T.measured_analysis(spark, root))
+    return ops.address_report(T.report_analysis(spark, root))
 
 
 _REPORT_SQL = MEASURED_SQL + "," + _FIRST_SQL + f""",

@@ -47,7 +47,7 @@ def predict_consumption(spark: SparkSession, root: str) -> DataFrame:
 def address_energy_report_predicted(spark: SparkSession, root: str) -> DataFrame:
     """The address energy report with the first record's predicted kWh."""
     model = load_or_fit_model(spark, root)
-    measured = T.measured_analysis(spark, root)
+    measured = T.report_analysis(spark, root)
     scored = P.predict(model, measured)
     return address_report(scored, extra_first=("predicted_kwh",))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.operators.addresses import match_addresses
-from wattlake.operators.energy import join_certificates, with_measures
+from wattlake.operators.energy import join_certificates, weighted_analysis, with_measures
 from wattlake.session import read_table
 from wattlake.schemas import STAGED_YEARS
 
@@ -53,3 +53,9 @@ def analysis_table(spark: SparkSession, root: str) -> DataFrame:
 def measured_analysis(spark: SparkSession, root: str) -> DataFrame:
     """The analysis table with metered, estimated and gap measures."""
     return with_measures(analysis_table(spark, root))
+
+
+def report_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Measured analysis rows for the per-address reports, repeats folded into weights."""
+    return with_measures(weighted_analysis(existing_certificates(spark, root),
+                                           staged_consumption(spark, root)))
