@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from wattlake.operators.feed import distinct_fetches, feed_completeness, merge_latest
 from wattlake.plans import tables as T
@@ -48,7 +49,7 @@ def feed_records(pages: DataFrame) -> DataFrame:
     return parse_pages(distinct_fetches(pages))
 
 
-KEY_BUCKETS = 64
+KEY_BUCKETS = 16
 CERTIFICATE_COLUMNS = [*RECORD_COLUMNS, "fetched_at", "page_id"]
 
 
@@ -75,9 +76,11 @@ def upsert_into(spark: SparkSession, target: str, updates: DataFrame,
     Merging the same records again changes nothing.
     """
     keyed = updates.filter(F.col("n_dpe").isNotNull()).select(
-        *CERTIFICATE_COLUMNS, "record_pos", key_bucket("n_dpe", buckets))
+        *CERTIFICATE_COLUMNS, "record_pos", key_bucket("n_dpe", buckets)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     touched = [r[0] for r in keyed.select("key_bucket").distinct().collect()]
     if not touched:
+        keyed.unpersist()
         return spark.read.parquet(target).select(*CERTIFICATE_COLUMNS)
     current = spark.read.parquet(target).filter(F.col("key_bucket").isin(touched))
     columns = [*CERTIFICATE_COLUMNS, "key_bucket"]
@@ -87,6 +90,7 @@ def upsert_into(spark: SparkSession, target: str, updates: DataFrame,
     staged = materialize(merged)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("key_bucket").parquet(target))
+    keyed.unpersist()
     return spark.read.parquet(target).select(*CERTIFICATE_COLUMNS)
 
 
