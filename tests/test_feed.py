@@ -105,7 +105,8 @@ def test_upsert_is_idempotent_and_newest_wins(spark, sf, tmp_path):
     assert first.sort_values(key).reset_index(drop=True).equals(
         again.sort_values(key).reset_index(drop=True))
     # A newer fetch of one record replaces it.
-    one = P.feed_records(T.feed_pages(spark, sf)).filter(F.col("n_dpe").isNotNull()).limit(1)
+    one = (P.feed_records(T.feed_pages(spark, sf)).filter(F.col("n_dpe").isNotNull())
+           .orderBy("n_dpe", "page_id", "record_pos").limit(1))
     newer = one.withColumn("fetched_at", F.lit(datetime(2030, 1, 1))).withColumn(
         "etiquette_dpe", F.lit("Z"))
     n = one.first()["n_dpe"]
@@ -132,7 +133,8 @@ def test_small_merge_rewrites_one_bucket(spark, sf, tmp_path):
         return out
 
     before = files()
-    one = P.feed_records(T.feed_pages(spark, sf)).filter(F.col("n_dpe").isNotNull()).limit(1)
+    one = (P.feed_records(T.feed_pages(spark, sf)).filter(F.col("n_dpe").isNotNull())
+           .orderBy("n_dpe", "page_id", "record_pos").limit(1))
     P.upsert_into(spark, target, one.withColumn("fetched_at", F.lit(datetime(2031, 1, 1))))
     after = files()
     changed = [d for d in before if before[d] != after.get(d)]
