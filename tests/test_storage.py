@@ -112,3 +112,24 @@ def test_jdbc_refresh_in_place_keeps_rows(spark, rows):
 def test_union_of_years_by_position(spark, sf):
     staged = T.staged_consumption(spark, sf)
     assert G.match_consumption_to_registry(spark, sf).count() == staged.count()
+
+
+def test_certificate_ingest_keeps_target_on_corrupt_input(spark, tmp_path):
+    from wattlake.plans.certificate_ingest import ingest_certificates
+    schema = PT.StructType([PT.StructField("n_dpe", PT.StringType()),
+                            PT.StructField("date_etablissement_dpe", PT.StringType())])
+    good = tmp_path / "good.json"
+    # Made-up certificate records for the test.
+    good.write_text('{"n_dpe": "A", "date_etablissement_dpe": "2022-01-05", "extra": 1}\n'
+                    '{"n_dpe": "B", "date_etablissement_dpe": "2019-01-05"}\n'
+                    '{"n_dpe": "C"}\n')
+    dest = str(tmp_path / "certs")
+    counts = ingest_certificates(spark, str(good), dest, "overwrite", schema)
+    assert counts == {2021: 0, 2022: 1, 2023: 0}
+    bad = tmp_path / "bad.json"
+    bad.write_text('{"n_dpe": "D", "date_etablissement_dpe": "2022-')
+    with pytest.raises(Exception):
+        ingest_certificates(spark, str(bad), dest, "overwrite", schema)
+    back = spark.read.parquet(dest)
+    assert [r["n_dpe"] for r in back.collect()] == ["A"]
+    assert "extra" not in back.columns
