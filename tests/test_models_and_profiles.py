@@ -116,3 +116,16 @@ def test_incremental_ingest_resumes(spark, tmp_path):
 
 def test_per_site_label_is_the_measure(spark, sf):
     assert PER_SITE_MWH in T.analysis_table(spark, sf).columns
+
+
+def test_load_or_fit_reuses_saved_model(spark, tmp_path):
+    from pyspark.ml.feature import Imputer
+    from wattlake.operators.features import load_or_fit
+    df = spark.createDataFrame([(1.0,), (2.0,), (None,)], "x double")
+    path = str(tmp_path / "imputer")
+    est = Imputer(inputCols=["x"], outputCols=["x_filled"])
+    first = load_or_fit(path, est, df)
+    other = spark.createDataFrame([(10.0,), (None,)], "x double")
+    again = load_or_fit(path, est, other)
+    assert [r[0] for r in again.transform(df).select("x_filled").collect()] == [1.0, 2.0, 1.5]
+    assert first.surrogateDF.collect() == again.surrogateDF.collect()

@@ -9,6 +9,7 @@ code.
 
 from __future__ import annotations
 
+import importlib
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -176,3 +177,22 @@ def encode_ordinal(df: DataFrame, model: StringIndexerModel, cols: Sequence[str]
     texted = df.select(*[_q(k) for k in keep], *[category_text(_q(c)).alias(f"{c}__text") for c in cols])
     coded = model.transform(texted)
     return coded.select(*[_q(k) for k in keep], *[_q(f"{c}{suffix}").alias(c) for c in cols])
+
+
+def load_or_fit(path: str, estimator, df: DataFrame):
+    """A fitted model saved at ``path`` if one is there, else ``estimator``
+    fitted on ``df`` and saved there first. The estimator's own model class
+    reads it back, so a reused artefact is exactly the saved one."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        estimator.fit(df).write().overwrite().save(path)
+    return _model_class(estimator).load(path)
+
+
+def _model_class(estimator):
+    """The model class an MLlib estimator produces (``Imputer`` -> ``ImputerModel``)."""
+    module = importlib.import_module(type(estimator).__module__)
+    return getattr(module, type(estimator).__name__ + "Model")
