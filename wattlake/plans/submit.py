@@ -50,6 +50,12 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--target", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--pages-per-batch", type=int, default=10)
+    s = sub.add_parser("merge-feed", help="merge landed feed pages into the certificate table")
+    s.add_argument("--pages", required=True, help="Parquet table of landed pages")
+    s.add_argument("--target", required=True, help="certificate table partitioned by key bucket")
+    s = sub.add_parser("segment", help="cluster new-build certificates with the best k")
+    s.add_argument("--tables", required=True)
+    s.add_argument("--target", required=True)
     s = sub.add_parser("report", help="per-address energy report of a folder of tables")
     s.add_argument("--tables", required=True)
     s.add_argument("--target", required=True)
@@ -57,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv=None) -> int:
-    from wattlake.plans import energy_reports, staging
+    from wattlake.plans import energy_reports, feed, segmentation, staging
     from wattlake.schemas import CONSUMPTION_COLUMNS
     from wattlake.session import build_session
     from wattlake.streaming.ingest import ingest_incremental
@@ -85,6 +91,13 @@ def main(argv=None) -> int:
     elif args.job == "ingest-feed":
         print(ingest_incremental(spark, args.pages, args.target, args.checkpoint,
                                  args.pages_per_batch))
+    elif args.job == "merge-feed":
+        pages = spark.read.parquet(args.pages)
+        feed.upsert_into(spark, args.target, feed.feed_records(pages))
+    elif args.job == "segment":
+        labelled, scores = segmentation.segment(spark, args.tables)
+        labelled.write.mode("overwrite").parquet(args.target)
+        print(json.dumps(scores))
     elif args.job == "report":
         energy_reports.address_energy_report(spark, args.tables).write.mode("overwrite") \
             .parquet(args.target)
