@@ -64,6 +64,12 @@ def write_certificate_table(df: DataFrame, target: str, buckets: int = KEY_BUCKE
      .write.mode("overwrite").partitionBy("key_bucket").parquet(target))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def upsert_into(spark: SparkSession, target: str, updates: DataFrame,
                 buckets: int = KEY_BUCKETS) -> DataFrame:
     """Merge feed records into the certificate table stored at ``target``, in place.
@@ -73,7 +79,7 @@ def upsert_into(spark: SparkSession, target: str, updates: DataFrame,
     pruning, then a dynamic partition overwrite); other buckets are left as
     they are. The merged buckets are checkpointed to reliable storage before
     they are overwritten, so the overwrite never reads the files it replaces.
-    Merging the same records again changes nothing.
+    Merging the same records again changes nothing; a missing table is created.
     """
     keyed = updates.filter(F.col("n_dpe").isNotNull()).select(
         *CERTIFICATE_COLUMNS, "record_pos", key_bucket("n_dpe", buckets)).persist(
@@ -81,9 +87,14 @@ def upsert_into(spark: SparkSession, target: str, updates: DataFrame,
     touched = [r[0] for r in keyed.select("key_bucket").distinct().collect()]
     if not touched:
         keyed.unpersist()
+        if not _exists(spark, target):
+            return keyed.select(*CERTIFICATE_COLUMNS)
         return spark.read.parquet(target).select(*CERTIFICATE_COLUMNS)
-    current = spark.read.parquet(target).filter(F.col("key_bucket").isin(touched))
     columns = [*CERTIFICATE_COLUMNS, "key_bucket"]
+    if _exists(spark, target):
+        current = spark.read.parquet(target).filter(F.col("key_bucket").isin(touched))
+    else:
+        current = keyed.select(*columns).limit(0)
     order = [F.col("fetched_at"), F.col("page_id"), F.col("record_pos")]
     merged = merge_latest(current.select(*columns), keyed, "n_dpe", columns, order,
                           [F.col("fetched_at"), F.col("page_id")])
