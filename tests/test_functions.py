@@ -143,3 +143,18 @@ def test_project_and_filters(spark):
     assert filter_equals(df, {"k": 1}).count() == 1
     assert filter_equals(df, {"s": None}).count() == 0
     assert union_by_position([df, df]).count() == 4
+
+
+def test_ordinal_encoding_is_code_point_order(spark):
+    from wattlake.operators.features import encode_ordinal, fit_ordinal_encoder
+    df = spark.createDataFrame([("9.0",), ("10.0",), ("Z",), ("b",), (None,), ("É",)], "c string")
+    model = fit_ordinal_encoder(df, ["c"])
+    out = [r["c"] for r in encode_ordinal(df, model, ["c"]).collect()]
+    assert out == [1.0, 0.0, 2.0, 3.0, 4.0, 5.0]
+    # A character beyond U+FFFF sorts after U+FFFD by code point (made-up values).
+    df2 = spark.createDataFrame([("\U0001F600",), ("�",), ("a",)], "c string")
+    model2 = fit_ordinal_encoder(df2, ["c"])
+    assert [r["c"] for r in encode_ordinal(df2, model2, ["c"]).collect()] == [2.0, 1.0, 0.0]
+    with pytest.raises(Exception):
+        unseen = spark.createDataFrame([("zz",)], "c string")
+        encode_ordinal(unseen, model, ["c"]).collect()

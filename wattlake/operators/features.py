@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,13 +161,27 @@ def category_labels(df: DataFrame, cols: Sequence[str], max_labels: int = 1_000_
     return [sorted(ls) for ls in labels]
 
 
-def fit_ordinal_encoder(df: DataFrame, cols: Sequence[str], suffix: str = "_code") -> StringIndexerModel:
+def fit_ordinal_encoder(df: DataFrame, cols: Sequence[str], suffix: str = "_code",
+                        max_labels: int = 1_000_000) -> StringIndexerModel:
     """A category encoder: each text's 0-based rank in code-point order.
-    Applying it to an unseen value is an error."""
-    labels = category_labels(df, cols)
-    model = StringIndexerModel.from_arrays_of_labels(
-        labels, inputCols=[f"{c}__text" for c in cols], outputCols=[f"{c}{suffix}" for c in cols],
-        handleInvalid="error")
+    Applying it to an unseen value is an error.
+
+    MLlib's ``StringIndexer`` counts the distinct texts of all columns in one
+    distributed pass and sorts them in UTF-16 order, which equals code-point
+    order unless a label holds a character beyond U+FFFF; only then are the
+    labels re-sorted here by code point.
+    """
+    texted = df.select(*[category_text(_q(c)).alias(f"{c}__text") for c in cols])
+    model = StringIndexer(inputCols=[f"{c}__text" for c in cols],
+                          outputCols=[f"{c}{suffix}" for c in cols],
+                          stringOrderType="alphabetAsc", handleInvalid="error").fit(texted)
+    labels = [list(ls) for ls in model.labelsArray]
+    if sum(len(ls) for ls in labels) > max_labels:
+        raise ValueError(f"more than max_labels={max_labels} category labels")
+    if any(ord(ch) > 0xFFFF for ls in labels for lab in ls for ch in lab):
+        model = StringIndexerModel.from_arrays_of_labels(
+            [sorted(ls) for ls in labels], inputCols=[f"{c}__text" for c in cols],
+            outputCols=[f"{c}{suffix}" for c in cols], handleInvalid="error")
     return model
 
 
