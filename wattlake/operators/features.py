@@ -142,25 +142,6 @@ def prepared_features(certs: DataFrame, keep: Sequence[str] = ("n_dpe", "i")) ->
 # --- ordinal encoding ---------------------------------------------------------
 
 
-def category_labels(df: DataFrame, cols: Sequence[str], max_labels: int = 1_000_000) -> list[list[str]]:
-    """Distinct category texts of each column, sorted by Unicode code point.
-
-    The distinct (column, value) pairs are found by a shuffle aggregation; only
-    the label lists, which are the fitted model, reach the driver. ``max_labels``
-    guards the driver against a free-text column passed by mistake.
-    """
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("k"), category_text(_q(c)).alias("v"))
-        for i, c in enumerate(cols)])).alias("p")).select("p.k", "p.v").distinct()
-    found = pairs.limit(max_labels + 1).collect()
-    if len(found) > max_labels:
-        raise ValueError(f"more than max_labels={max_labels} category labels")
-    labels: list[list[str]] = [[] for _ in cols]
-    for row in found:
-        labels[row["k"]].append(row["v"])
-    return [sorted(ls) for ls in labels]
-
-
 def fit_ordinal_encoder(df: DataFrame, cols: Sequence[str], suffix: str = "_code",
                         max_labels: int = 1_000_000) -> StringIndexerModel:
     """A category encoder: each text's 0-based rank in code-point order.
