@@ -139,6 +139,6 @@ def test_json_round_trip_by_year(spark, rows, tmp_path):
     path = str(tmp_path / "json")
     sinks.write_json(rows, path, partition_by=["annee"])
     back = files.read_json_inferred(spark, path)
-    assert sorted(os.listdir(path))[:1] == ["_SUCCESS"] or "annee=2021" in os.listdir(path)
+    assert "annee=2021" in os.listdir(path)
     got = sorted((r["annee"], r["code"], r["txt"]) for r in back.collect())
     assert got == sorted((a, c, t) for a, c, t, _ in ROWS)
