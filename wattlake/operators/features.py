@@ -147,12 +147,19 @@ def fit_ordinal_encoder(df: DataFrame, cols: Sequence[str], suffix: str = "_code
     """A category encoder: each text's 0-based rank in code-point order.
     Applying it to an unseen value is an error.
 
-    MLlib's ``StringIndexer`` counts the distinct texts of all columns in one
-    distributed pass and sorts them in UTF-16 order, which equals code-point
+    The number of labels is bounded first (they become the model on the
+    driver). MLlib's ``StringIndexer`` counts the distinct texts of all columns
+    in one distributed pass and sorts them in UTF-16 order, which equals code-point
     order unless a label holds a character beyond U+FFFF; only then are the
     labels re-sorted here by code point.
     """
     texted = df.select(*[category_text(_q(c)).alias(f"{c}__text") for c in cols])
+    # The fitted labels come to the driver: bound them before fitting, with a
+    # HyperLogLog estimate (5 % error) of each column's distinct texts.
+    estimate = texted.agg(*[F.approx_count_distinct(f"{c}__text", 0.05).alias(c) for c in cols]).first()
+    if sum(estimate[c] for c in cols) > 1.1 * max_labels:
+        raise ValueError(f"about {sum(estimate[c] for c in cols)} category labels exceed "
+                         f"max_labels={max_labels}")
     model = StringIndexer(inputCols=[f"{c}__text" for c in cols],
                           outputCols=[f"{c}{suffix}" for c in cols],
                           stringOrderType="alphabetAsc", handleInvalid="error").fit(texted)
