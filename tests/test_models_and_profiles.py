@@ -110,6 +110,12 @@ def test_incremental_ingest_resumes(spark, tmp_path):
     ingest_incremental(spark, landing, target, ckpt)
     out = spark.read.parquet(target)
     assert out.count() == 26
+    # A re-fetch of page 5 with the same body, under a new landing id, adds nothing.
+    refetch = _page(5, 5, 2)
+    land([(99, *refetch[1:3], datetime(2024, 3, 1), refetch[4])])
+    ingest_incremental(spark, landing, target, ckpt)
+    out = spark.read.parquet(target)
+    assert out.count() == 26
     assert out.select(F.countDistinct("n_dpe")).first()[0] == 26
     assert {r["annee"] for r in out.select("annee").distinct().collect()} == {2022}
 
