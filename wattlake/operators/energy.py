@@ -193,14 +193,14 @@ def expand_scenarios(report: DataFrame, targets=CLASS_TARGET_KWH_M2,
     return expanded.filter(~F.col("target_class").eqNullSafe(F.col("current_class")))
 
 
-def renovation_scenarios(scenarios: DataFrame) -> DataFrame:
+def renovation_scenarios(scenarios: DataFrame, keep=()) -> DataFrame:
     """kWh and euro effect of each class change; 'before' is the address's mean
-    metered kWh/m2."""
+    metered kWh/m2. ``keep`` names extra report columns to carry along."""
     before = F.col("mean_metered_kwh_m2")
     after = F.col("target_kwh_m2")
     delta = renovation_delta(before, after, "surface_m2")
     return scenarios.select(
-        "annee", "adresse_ban", "current_class", "target_class", "tariff",
+        "annee", "adresse_ban", *keep, "current_class", "target_class", "tariff",
         before.alias("kwh_m2_before"), after.alias("kwh_m2_after"),
         delta.alias("delta_kwh"),
         safe_divide(delta, "surface_m2").alias("delta_kwh_per_m2"),
@@ -210,6 +210,9 @@ def renovation_scenarios(scenarios: DataFrame) -> DataFrame:
         change_direction(before, after).alias("direction"))
 
 
+QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
+
+
 def gap_by_label(measured: DataFrame) -> DataFrame:
     """Rows, mean and exact median gap per certified label, before any gap filter.
 
@@ -223,16 +226,13 @@ def gap_by_label(measured: DataFrame) -> DataFrame:
         rows, "etiquette_dpe string, rows bigint, mean_gap_kwh double, median_gap_kwh double")
 
 
-def exact_gap_quantiles(measured: DataFrame, quantiles=(0.1, 0.25, 0.5, 0.75, 0.9)) -> DataFrame:
+def exact_gap_quantiles(measured: DataFrame, quantiles=QUANTILES) -> DataFrame:
     """Per year, the gap at rank ceil(q * n) of the non-null gaps, for each q."""
     found = exact_quantiles(measured, ["annee"], "gap_kwh", quantiles)
     rows = [(k[0], float(q), float(v)) for k, qs in found.items() for q, v in qs.items()]
     return measured.sparkSession.createDataFrame(rows, "annee int, q double, gap_kwh double")
 
 
-QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
-
-
 def approx_gap_quantiles(measured: DataFrame, quantiles=QUANTILES,
                          accuracy: int = 10000) -> DataFrame:
     """Approximate gap quantiles per year with a mergeable sketch (rank error 1/accuracy)."""
@@ -244,3 +244,29 @@ def approx_gap_quantiles(measured: DataFrame, quantiles=QUANTILES,
                          F.col("values").alias("gap_kwh"))
     return (agg.select("annee", F.inline(pairs))
             .select("annee", F.col("q").cast("double"), F.col("gap_kwh").cast("double")))
+
+
+WORSE_THAN = {"C": ("D", "E", "F", "G")}
+
+
+def renovation_potential(scenarios: DataFrame, target: str = "C", tariff: str = "Base",
+                         area: str = "code_insee_ban") -> DataFrame:
+    """Per year and area: reported addresses, those metered worse than ``target``,
+    and the total kWh and euro change if each of them reached ``target``.
+
+    A filter and one aggregation over the scenario rows of that target and
+    tariff; addresses already at or better than the target count as reported
+    only.
+    """
+    worse = WORSE_THAN.get(target, ())
+    chosen = scenarios.filter((F.col("target_class") == target) & (F.col("tariff") == tariff))
+    is_worse = F.col("current_class").isin(list(worse))
+    base = scenarios.select("annee", area, "adresse_ban").distinct()
+    moves = (chosen.filter(is_worse).groupBy("annee", area)
+             .agg(F.count(F.lit(1)).alias("addresses_to_renovate"),
+                  F.sum("delta_kwh").alias("delta_kwh"), F.sum("cost_eur").alias("cost_eur")))
+    counts = base.groupBy("annee", area).agg(F.count(F.lit(1)).alias("addresses"))
+    out = counts.join(moves, ["annee", area], "left")
+    return out.select("annee", area, "addresses",
+                      F.coalesce("addresses_to_renovate", F.lit(0)).cast("bigint")
+                      .alias("addresses_to_renovate"), "delta_kwh", "cost_eur")

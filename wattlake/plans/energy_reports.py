@@ -243,3 +243,31 @@ def distinct_matched_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 DISTINCT_MATCHED_ADDRESSES_SQL = "WITH " + STAGED_SQL + """
 SELECT DISTINCT annee, adresse_brute, id FROM staged"""
+
+
+def renovation_potential_by_commune(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and commune of the certified address: reported addresses, those
+    metered worse than class C, and the kWh and euros (Base tariff) if each of
+    them reached class C."""
+    report = ops.address_report(T.report_analysis(spark, root), extra_first=("code_insee_ban",))
+    scenarios = ops.renovation_scenarios(ops.expand_scenarios(report), keep=("code_insee_ban",))
+    return ops.renovation_potential(scenarios)
+
+
+RENOVATION_POTENTIAL_BY_COMMUNE_SQL = "WITH " + _REPORT_SQL + """,
+rep AS (
+  SELECT r.*, f.code_insee_ban FROM report r
+  JOIN first f ON f.annee = r.annee AND f.adresse_ban = r.adresse_ban
+),
+moves AS (
+  SELECT annee, code_insee_ban, count(*) AS n,
+         sum((120.5 - mean_metered_kwh_m2) * surface_m2) AS delta_kwh,
+         sum((120.5 - mean_metered_kwh_m2) * surface_m2 * 0.2516) AS cost_eur
+  FROM rep WHERE metered_class IN ('D', 'E', 'F', 'G')
+  GROUP BY annee, code_insee_ban
+)
+SELECT c.annee, c.code_insee_ban, c.addresses, coalesce(m.n, 0)::BIGINT AS addresses_to_renovate,
+       m.delta_kwh, m.cost_eur
+FROM (SELECT annee, code_insee_ban, count(*) AS addresses FROM rep
+      GROUP BY annee, code_insee_ban) c
+LEFT JOIN moves m ON m.annee = c.annee AND m.code_insee_ban IS NOT DISTINCT FROM c.code_insee_ban"""
