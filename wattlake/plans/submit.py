@@ -53,6 +53,8 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("merge-feed", help="merge landed feed pages into the certificate table")
     s.add_argument("--pages", required=True, help="Parquet table of landed pages")
     s.add_argument("--target", required=True, help="certificate table partitioned by key bucket")
+    s.add_argument("--buckets", type=int, default=16,
+                   help="key buckets of a new table; keep the table's own count afterwards")
     s = sub.add_parser("segment", help="cluster new-build certificates with the best k")
     s.add_argument("--tables", required=True)
     s.add_argument("--target", required=True)
@@ -93,7 +95,7 @@ def main(argv=None) -> int:
                                  args.pages_per_batch))
     elif args.job == "merge-feed":
         pages = spark.read.parquet(args.pages)
-        feed.upsert_into(spark, args.target, feed.feed_records(pages))
+        feed.upsert_into(spark, args.target, feed.feed_records(pages), args.buckets)
     elif args.job == "segment":
         labelled, scores = segmentation.segment(spark, args.tables)
         labelled.write.mode("overwrite").parquet(args.target)
