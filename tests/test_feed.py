@@ -139,3 +139,13 @@ def test_small_merge_rewrites_one_bucket(spark, sf, tmp_path):
     after = files()
     changed = [d for d in before if before[d] != after.get(d)]
     assert len(changed) == 1
+
+
+def test_merge_keeps_the_table_bucket_count(spark, sf, tmp_path):
+    target = str(tmp_path / "certs")
+    P.write_certificate_table(P.initial_certificate_table(spark, sf), target, buckets=5)
+    assert P.table_buckets(spark, target) == 5
+    merged = P.upsert_into(spark, target, P.feed_records(T.feed_pages(spark, sf)), buckets=64)
+    assert merged.select("n_dpe").distinct().count() == merged.count()
+    import os
+    assert len([d for d in os.listdir(target) if d.startswith("key_bucket=")]) <= 5

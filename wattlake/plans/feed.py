@@ -58,10 +58,41 @@ def key_bucket(col: str = "n_dpe", buckets: int = KEY_BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int").alias("key_bucket")
 
 
+BUCKETS_FILE = "_key_buckets"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _record_buckets(spark: SparkSession, target: str, buckets: int) -> None:
+    """Keep the table's bucket count beside its data (Spark skips ``_`` files)."""
+    fs, path = _fs_path(spark, f"{target.rstrip('/')}/{BUCKETS_FILE}")
+    out = fs.create(path, True)
+    out.write(bytearray(str(buckets).encode("ascii")))
+    out.close()
+
+
+def table_buckets(spark: SparkSession, target: str, default: int = KEY_BUCKETS) -> int:
+    """The bucket count a certificate table was written with."""
+    fs, path = _fs_path(spark, f"{target.rstrip('/')}/{BUCKETS_FILE}")
+    if not fs.exists(path):
+        return default
+    stream = fs.open(path)
+    reader = spark.sparkContext._jvm.java.io.BufferedReader(
+        spark.sparkContext._jvm.java.io.InputStreamReader(stream))
+    value = int(reader.readLine().strip())
+    reader.close()
+    return value
+
+
 def write_certificate_table(df: DataFrame, target: str, buckets: int = KEY_BUCKETS) -> None:
     """Write a certificate table partitioned by key bucket (rows without a number dropped)."""
     (df.filter(F.col("n_dpe").isNotNull()).select(*CERTIFICATE_COLUMNS, key_bucket("n_dpe", buckets))
      .write.mode("overwrite").partitionBy("key_bucket").parquet(target))
+    _record_buckets(df.sparkSession, target, buckets)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -79,19 +110,22 @@ def upsert_into(spark: SparkSession, target: str, updates: DataFrame,
     pruning, then a dynamic partition overwrite); other buckets are left as
     they are. The merged buckets are checkpointed to reliable storage before
     they are overwritten, so the overwrite never reads the files it replaces.
-    Merging the same records again changes nothing; a missing table is created.
+    Merging the same records again changes nothing; a missing table is
+    created. An existing table keeps the bucket count it was written with.
     """
+    exists = _exists(spark, target)
+    buckets = table_buckets(spark, target, buckets) if exists else buckets
     keyed = updates.filter(F.col("n_dpe").isNotNull()).select(
         *CERTIFICATE_COLUMNS, "record_pos", key_bucket("n_dpe", buckets)).persist(
         StorageLevel.MEMORY_AND_DISK)
     touched = [r[0] for r in keyed.select("key_bucket").distinct().collect()]
     if not touched:
         keyed.unpersist()
-        if not _exists(spark, target):
+        if not exists:
             return keyed.select(*CERTIFICATE_COLUMNS)
         return spark.read.parquet(target).select(*CERTIFICATE_COLUMNS)
     columns = [*CERTIFICATE_COLUMNS, "key_bucket"]
-    if _exists(spark, target):
+    if exists:
         current = spark.read.parquet(target).filter(F.col("key_bucket").isin(touched))
     else:
         current = keyed.select(*columns).limit(0)
@@ -101,6 +135,8 @@ def upsert_into(spark: SparkSession, target: str, updates: DataFrame,
     staged = materialize(merged)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("key_bucket").parquet(target))
+    if not exists:
+        _record_buckets(spark, target, buckets)
     keyed.unpersist()
     return spark.read.parquet(target).select(*CERTIFICATE_COLUMNS)
 

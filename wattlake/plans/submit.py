@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--pages", required=True, help="Parquet table of landed pages")
     s.add_argument("--target", required=True, help="certificate table partitioned by key bucket")
     s.add_argument("--buckets", type=int, default=16,
-                   help="key buckets of a new table; keep the table's own count afterwards")
+                   help="key buckets of a new table (an existing table keeps its own)")
     s = sub.add_parser("segment", help="cluster new-build certificates with the best k")
     s.add_argument("--tables", required=True)
     s.add_argument("--target", required=True)
