@@ -43,6 +43,10 @@ def values_at_ranks(df: DataFrame, groups: Sequence[str], value: str,
 
     ``ranks_for(n)`` gives the ranks wanted for a group of n values. Returns
     {group key tuple: (n, {rank: value}, sum of values)}.
+
+    Made for a few large groups (labels, years): the driver receives one
+    count per partition and group. For many small groups, Spark's own
+    ``percentile`` per group is the better tool.
     """
     ranked = _sorted_with_positions(df, groups, value, partitions)
     stats = (ranked.groupBy("_pid", *groups)
