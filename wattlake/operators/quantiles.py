@@ -38,7 +38,8 @@ def _sorted_with_positions(df: DataFrame, groups: Sequence[str], value: str,
 
 
 def values_at_ranks(df: DataFrame, groups: Sequence[str], value: str,
-                    ranks_for, partitions: int | None = None) -> dict:
+                    ranks_for, partitions: int | None = None,
+                    max_entries: int = 1_000_000) -> dict:
     """Values at 1-based ranks within each group, ascending, nulls skipped.
 
     ``ranks_for(n)`` gives the ranks wanted for a group of n values. Returns
@@ -51,7 +52,11 @@ def values_at_ranks(df: DataFrame, groups: Sequence[str], value: str,
     ranked = _sorted_with_positions(df, groups, value, partitions)
     stats = (ranked.groupBy("_pid", *groups)
              .agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_m0"),
-                  F.sum(value).alias("_s")).collect())
+                  F.sum(value).alias("_s")).limit(max_entries + 1).collect())
+    if len(stats) > max_entries:
+        ranked.unpersist()
+        raise ValueError("too many (partition, group) counts for a rank search; "
+                         "use a per-group percentile instead")
     per_group = defaultdict(list)
     totals: dict = defaultdict(float)
     for r in stats:
