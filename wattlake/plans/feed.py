@@ -34,6 +34,19 @@ def parse_certificate_pages(spark: SparkSession, root: str) -> DataFrame:
     return records.select(*RECORD_COLUMNS, "dataset", "page_no", "page_id")
 
 
+def feed_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Landed pages whose body is not a JSON object with a results array; their
+    records cannot be ingested and the pages should be fetched again."""
+    return page_parse_failures(T.feed_pages(spark, root)).select(
+        "page_id", "dataset", "page_no", "fetched_at")
+
+
+FEED_PARSE_FAILURES_SQL = """
+SELECT page_id, dataset, page_no, fetched_at FROM (
+  SELECT *, CASE WHEN json_valid(body) THEN body END::JSON AS doc FROM dpe_feed_pages) t
+WHERE NOT coalesce(json_type(doc) = 'OBJECT' AND json_type(doc, '$.results') = 'ARRAY', false)"""
+
+
 def flatten_nested_records(spark: SparkSession, root: str) -> DataFrame:
     """Leaves of every parseable page body as dotted field paths and text values."""
     return flatten_pages(T.feed_pages(spark, root))
