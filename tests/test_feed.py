@@ -149,3 +149,16 @@ def test_merge_keeps_the_table_bucket_count(spark, sf, tmp_path):
     assert merged.select("n_dpe").distinct().count() == merged.count()
     import os
     assert len([d for d in os.listdir(target) if d.startswith("key_bucket=")]) <= 5
+
+
+def test_read_landed_page_files(spark, tmp_path):
+    from wattlake.sources.pages import read_page_files
+    land = tmp_path / "pages"
+    land.mkdir()
+    for i, body in enumerate(BODIES):
+        (land / f"page-{i}.json").write_text(body, encoding="utf-8")
+    pages = read_page_files(spark, str(land))
+    assert pages.count() == len(BODIES)
+    records = parse_pages(pages, keep=("path",))
+    got = sorted((r["path"].rsplit("/", 1)[-1], r["n_dpe"]) for r in records.collect())
+    assert got == [("page-0.json", "A1"), ("page-0.json", "A2"), ("page-1.json", "A1")]
