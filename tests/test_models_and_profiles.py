@@ -135,3 +135,13 @@ def test_load_or_fit_reuses_saved_model(spark, tmp_path):
     again = load_or_fit(path, est, other)
     assert [r[0] for r in again.transform(df).select("x_filled").collect()] == [1.0, 2.0, 1.5]
     assert first.surrogateDF.collect() == again.surrogateDF.collect()
+
+
+def test_model_takes_another_regressor(spark, sf):
+    from pyspark.ml.regression import DecisionTreeRegressor
+    tree = DecisionTreeRegressor(featuresCol=P.FEATURES_COL, labelCol="_label",
+                                 predictionCol=P.PREDICTION_COL, maxDepth=3, seed=1)
+    rows = T.analysis_table(spark, sf)
+    model = P.fit_consumption_model(rows, MODEL_FEATURES, PER_SITE_MWH, regression=tree)
+    scored = P.predict(model, rows, keep=["n_dpe"])
+    assert scored.filter("predicted_kwh IS NULL").count() == 0

@@ -52,18 +52,22 @@ def training_rows(df: DataFrame, label: str) -> DataFrame:
 
 
 def fit_consumption_model(df: DataFrame, features: Sequence[str], label: str,
-                          prefix: str = "_z_") -> PipelineModel:
+                          prefix: str = "_z_", regression=None) -> PipelineModel:
     """Fit the bundle on rows with a label: mean imputation and population
-    standardisation fitted on those rows, then least squares with intercept."""
+    standardisation fitted on those rows, then least squares with intercept.
+
+    ``regression`` replaces the least-squares stage with any MLlib regressor
+    reading ``_model_features`` and ``_label`` and writing ``predicted_mwh``.
+    """
     train = training_rows(df, label).select(*features, "_label").persist(
         StorageLevel.MEMORY_AND_DISK)
     numeric = train.select(*[coerce_numeric(f).alias(f) for f in features])
     scaling = fit_scaling(numeric, features)
     scaler = SQLTransformer(statement=scaling_statement(scaling, prefix))
     assembler = VectorAssembler(inputCols=[f"{prefix}{f}" for f in features], outputCol=FEATURES_COL)
-    regression = LinearRegression(featuresCol=FEATURES_COL, labelCol="_label",
-                                  predictionCol=PREDICTION_COL, regParam=0.0, elasticNetParam=0.0,
-                                  standardization=False, fitIntercept=True, solver="normal")
+    regression = regression or LinearRegression(
+        featuresCol=FEATURES_COL, labelCol="_label", predictionCol=PREDICTION_COL, regParam=0.0,
+        elasticNetParam=0.0, standardization=False, fitIntercept=True, solver="normal")
     model = Pipeline(stages=[scaler, assembler, regression]).fit(train)
     train.unpersist()
     return model
@@ -74,7 +78,8 @@ def model_features(model: PipelineModel, prefix: str = "_z_") -> list[str]:
 
 
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """One row per feature with its coefficient on the standardised scale, plus the intercept."""
+    """One row per feature with its coefficient on the standardised scale, plus
+    the intercept (for a linear final stage)."""
     lr = model.stages[-1]
     rows = [(f, float(c)) for f, c in zip(model_features(model), lr.coefficients.toArray())]
     rows.append(("intercept", float(lr.intercept)))
