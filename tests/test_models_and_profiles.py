@@ -87,6 +87,7 @@ def test_validation_rules(spark):
 
 
 def _page(page_id, page_no, n_rows):
+    """A made-up feed page of ``n_rows`` certificate records, for the test."""
     recs = ",".join('{"N°DPE": "P%d-%d", "Date_établissement_DPE": "2022-05-0%d", "_i": %d}'
                     % (page_no, j, j + 1, page_no * 10 + j) for j in range(n_rows))
     return (page_id, "existing", page_no, datetime(2024, 1, page_no), '{"results": [%s]}' % recs)

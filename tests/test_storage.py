@@ -93,6 +93,7 @@ def test_parquet_append_registers_table(spark, rows, tmp_path):
 
 def test_json_declared_fails_on_truncated(spark, tmp_path):
     path = tmp_path / "bad.json"
+    # A deliberately truncated, made-up file.
     path.write_text('[{"a": "1"}, {"a": ')
     with pytest.raises(Exception):
         files.read_json_declared(spark, str(path), PT.StructType([PT.StructField("a", PT.StringType())])).collect()
@@ -127,6 +128,7 @@ def test_certificate_ingest_keeps_target_on_corrupt_input(spark, tmp_path):
     counts = ingest_certificates(spark, str(good), dest, "overwrite", schema)
     assert counts == {2021: 0, 2022: 1, 2023: 0}
     bad = tmp_path / "bad.json"
+    # A deliberately truncated, made-up record.
     bad.write_text('{"n_dpe": "D", "date_etablissement_dpe": "2022-')
     with pytest.raises(Exception):
         ingest_certificates(spark, str(bad), dest, "overwrite", schema)
