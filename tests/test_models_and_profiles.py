@@ -146,3 +146,22 @@ def test_model_takes_another_regressor(spark, sf):
     model = P.fit_consumption_model(rows, MODEL_FEATURES, PER_SITE_MWH, regression=tree)
     scored = P.predict(model, rows, keep=["n_dpe"])
     assert scored.filter("predicted_kwh IS NULL").count() == 0
+
+
+def test_incremental_ingest_of_page_files(spark, tmp_path):
+    from wattlake.streaming.ingest import ingest_page_files_incremental
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    target, ckpt = str(tmp_path / "target"), str(tmp_path / "ckpt")
+    for i in range(1, 13):
+        (landing / f"page-{i:03d}.json").write_text(_page(i, i, 2)[4], encoding="utf-8")
+    assert ingest_page_files_incremental(spark, str(landing), target, ckpt) == 2
+    assert spark.read.parquet(target).count() == 24
+    ingest_page_files_incremental(spark, str(landing), target, ckpt)
+    assert spark.read.parquet(target).count() == 24
+    (landing / "page-013.json").write_text(_page(13, 13, 2)[4], encoding="utf-8")
+    (landing / "page-005-again.json").write_text(_page(5, 5, 2)[4], encoding="utf-8")
+    ingest_page_files_incremental(spark, str(landing), target, ckpt)
+    out = spark.read.parquet(target)
+    assert out.count() == 26
+    assert "path" in out.columns
