@@ -50,6 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--target", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--pages-per-batch", type=int, default=10)
+    s.add_argument("--page-files", action="store_true",
+                   help="pages landed as JSON files (one page per file) instead of a table")
     s = sub.add_parser("merge-feed", help="merge landed feed pages into the certificate table")
     s.add_argument("--pages", required=True, help="Parquet table of landed pages")
     s.add_argument("--target", required=True, help="certificate table partitioned by key bucket")
@@ -68,7 +70,7 @@ def main(argv=None) -> int:
     from wattlake.plans import energy_reports, feed, segmentation, staging
     from wattlake.schemas import CONSUMPTION_COLUMNS
     from wattlake.session import build_session
-    from wattlake.streaming.ingest import ingest_incremental
+    from wattlake.streaming.ingest import ingest_incremental, ingest_page_files_incremental
 
     logging.basicConfig(level=logging.INFO)
     args = _parser().parse_args(argv)
@@ -91,8 +93,8 @@ def main(argv=None) -> int:
         staging.refresh_report_table(spark, args.url, args.source, args.dest,
                                      properties=json.loads(args.properties))
     elif args.job == "ingest-feed":
-        print(ingest_incremental(spark, args.pages, args.target, args.checkpoint,
-                                 args.pages_per_batch))
+        ingest = ingest_page_files_incremental if args.page_files else ingest_incremental
+        print(ingest(spark, args.pages, args.target, args.checkpoint, args.pages_per_batch))
     elif args.job == "merge-feed":
         pages = spark.read.parquet(args.pages)
         feed.upsert_into(spark, args.target, feed.feed_records(pages), args.buckets)
