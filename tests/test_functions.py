@@ -158,3 +158,39 @@ def test_ordinal_encoding_is_code_point_order(spark):
     with pytest.raises(Exception):
         unseen = spark.createDataFrame([("zz",)], "c string")
         encode_ordinal(unseen, model, ["c"]).collect()
+
+
+def test_folded_report_equals_pair_report(spark):
+    """Folding repeated consumption rows into weights changes no report value."""
+    from pyspark.sql import functions as F
+    # Made-up rows: one registry id with repeated consumption rows and several
+    # certificates (an apartment building), plus a second id.
+    matched = spark.createDataFrame(
+        [(2022, "R1", 5.0), (2022, "R1", 5.0), (2022, "R1", 5.0), (2022, "R1", 5.4),
+         (2022, "R1", None), (2022, "R2", 3.0), (2023, "R1", 5.0)],
+        "annee int, id string, consommation_annuelle_moyenne_par_site_de_l_adresse_mwh double")
+    certs = spark.createDataFrame(
+        [("D1", 1, "R1", "1 rue a", "100", "50", "C"), ("D2", 2, "R1", "1 rue a", "95", "52", "D"),
+         ("D3", 3, "R1", "1 rue a", "0", "x", "E"), ("D4", 4, "R2", "2 rue b", "60", "50", "B")],
+        "n_dpe string, i bigint, identifiant_ban string, adresse_ban string, "
+        "conso_5_usages_par_m2_e_primaire string, surface_habitable_logement string, "
+        "etiquette_dpe string")
+    for c in ("type_batiment", "type_installation_chauffage", "type_energie_principale_chauffage",
+              "qualite_isolation_murs", "qualite_isolation_menuiseries", "zone_climatique",
+              "modele_dpe", "indicateur_confort_ete"):
+        certs = certs.withColumn(c, F.lit(None).cast("string"))
+    pairs = ops.address_report(ops.with_measures(ops.join_certificates(certs, matched)))
+    folded = ops.address_report(ops.with_measures(ops.weighted_analysis(certs, matched)))
+    key = ["annee", "adresse_ban"]
+    a = sorted(pairs.collect(), key=lambda r: (r.annee, r.adresse_ban))
+    b = sorted(folded.collect(), key=lambda r: (r.annee, r.adresse_ban))
+    assert len(a) == len(b) > 0
+    for x, y in zip(a, b):
+        for f in pairs.columns:
+            u, v = x[f], y[f]
+            assert (u == pytest.approx(v)) if isinstance(u, float) else u == v, (f, u, v)
+    rows_pairs = ops.address_mean_intensity(ops.filter_gap_band(
+        ops.with_measures(ops.join_certificates(certs, matched)))).orderBy(*key).collect()
+    rows_folded = ops.address_mean_intensity(ops.filter_gap_band(
+        ops.with_measures(ops.weighted_analysis(certs, matched)))).orderBy(*key).collect()
+    assert [r["rows"] for r in rows_pairs] == [r["rows"] for r in rows_folded]
