@@ -144,3 +144,14 @@ def test_json_round_trip_by_year(spark, rows, tmp_path):
     assert "annee=2021" in os.listdir(path)
     got = sorted((r["annee"], r["code"], r["txt"]) for r in back.collect())
     assert got == sorted((a, c, t) for a, c, t, _ in ROWS)
+
+
+def test_overwrite_replaces_whole_table_even_with_dynamic_default(spark, rows, tmp_path):
+    base = str(tmp_path / "pq")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        sinks.write_parquet_overwrite(rows, base, "annee")
+        sinks.write_parquet_overwrite(rows.filter(F.col("annee") == 2021), base, "annee")
+        assert {r["annee"] for r in spark.read.parquet(base).collect()} == {2021}
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")

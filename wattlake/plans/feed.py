@@ -104,7 +104,8 @@ def table_buckets(spark: SparkSession, target: str, default: int = KEY_BUCKETS)
 def write_certificate_table(df: DataFrame, target: str, buckets: int = KEY_BUCKETS) -> None:
     """Write a certificate table partitioned by key bucket (rows without a number dropped)."""
     (df.filter(F.col("n_dpe").isNotNull()).select(*CERTIFICATE_COLUMNS, key_bucket("n_dpe", buckets))
-     .write.mode("overwrite").partitionBy("key_bucket").parquet(target))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("key_bucket").parquet(target))
     _record_buckets(df.sparkSession, target, buckets)
 
 
