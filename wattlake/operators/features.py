@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions import category_text, coerce_numeric
+from wattlake.session import path_exists
 from wattlake.schemas import (
     CLUSTERING_FEATURES,
     PRIMARY_FINAL_GAP,
@@ -185,11 +186,7 @@ def load_or_fit(path: str, estimator, df: DataFrame):
     """A fitted model saved at ``path`` if one is there, else ``estimator``
     fitted on ``df`` and saved there first. The estimator's own model class
     reads it back, so a reused artefact is exactly the saved one."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    if not path_exists(df.sparkSession, path):
         estimator.fit(df).write().overwrite().save(path)
     return _model_class(estimator).load(path)
 

@@ -11,7 +11,7 @@ from pyspark.storagelevel import StorageLevel
 
 from wattlake.operators.feed import distinct_fetches, feed_completeness, merge_latest
 from wattlake.plans import tables as T
-from wattlake.session import materialize, scratch_path
+from wattlake.session import materialize, path_exists, scratch_path
 from wattlake.sources.pages import (
     flatten_pages,
     page_parse_failures,
@@ -109,12 +109,6 @@ def write_certificate_table(df: DataFrame, target: str, buckets: int = KEY_BUCKE
     _record_buckets(df.sparkSession, target, buckets)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def upsert_into(spark: SparkSession, target: str, updates: DataFrame,
                 buckets: int = KEY_BUCKETS) -> DataFrame:
     """Merge feed records into the certificate table stored at ``target``, in place.
@@ -127,7 +121,7 @@ def upsert_into(spark: SparkSession, target: str, updates: DataFrame,
     Merging the same records again changes nothing; a missing table is
     created. An existing table keeps the bucket count it was written with.
     """
-    exists = _exists(spark, target)
+    exists = path_exists(spark, target)
     buckets = table_buckets(spark, target, buckets) if exists else buckets
     keyed = updates.filter(F.col("n_dpe").isNotNull()).select(
         *CERTIFICATE_COLUMNS, "record_pos", key_bucket("n_dpe", buckets)).persist(

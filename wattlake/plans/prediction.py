@@ -13,7 +13,7 @@ from wattlake.operators.energy import address_report
 from wattlake.operators.features import fit_ordinal_encoder
 from wattlake.plans import tables as T
 from wattlake.schemas import DASHBOARD_CATEGORIES, MODEL_FEATURES, PER_SITE_MWH
-from wattlake.session import scratch_path
+from wattlake.session import path_exists, scratch_path
 
 
 def fit_and_save(spark: SparkSession, root: str, path: str):
@@ -26,7 +26,7 @@ def fit_and_save(spark: SparkSession, root: str, path: str):
 def load_or_fit_model(spark: SparkSession, root: str, path: str | None = None):
     """The saved model at ``path`` if there is one, else a new fit saved there."""
     path = path or scratch_path(spark, "consumption-model")
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return P.load(path)
     return fit_and_save(spark, root, path)
 
@@ -55,12 +55,6 @@ def address_energy_report_predicted(spark: SparkSession, root: str) -> DataFrame
 # --- dashboard artefacts ----------------------------------------------------------------
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def fit_scaler_stats(df: DataFrame, features) -> list[tuple]:
     """Mean and population deviation of each numeric feature over its known values."""
     aggs = []
@@ -76,7 +70,7 @@ def load_or_fit_artifacts(spark: SparkSession, analysis: DataFrame, path: str,
     """The category encoder and numeric scaler saved under ``path``; fitted on
     ``analysis`` and saved only when absent, so a second run reuses them."""
     encoder_path, scaler_path = f"{path}/encoder", f"{path}/scaler"
-    if _exists(spark, encoder_path) and _exists(spark, scaler_path):
+    if path_exists(spark, encoder_path) and path_exists(spark, scaler_path):
         return StringIndexerModel.load(encoder_path), spark.read.parquet(scaler_path)
     present = [c for c in categories if c in analysis.columns]
     encoder = fit_ordinal_encoder(analysis, present)
