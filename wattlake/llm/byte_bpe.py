@@ -15,7 +15,6 @@ The pattern, as common rank files state it::
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 import unicodedata
 from collections.abc import Iterator
@@ -23,11 +22,13 @@ from functools import cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import tiktoken
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from wattlake.llm.texts import chunks
+from wattlake.llm.texts import map_texts
 from wattlake.session import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -150,43 +151,19 @@ class Merges(dict):
 
     def __init__(self, ranks: dict[bytes, int], most: int = 200_000):
         super().__init__()
-        self.ranks, self.most = ranks, most
+        # A pattern that takes any text whole leaves the library the pair merging only.
+        self.merge = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks,
+                                       special_tokens={}).encode_ordinary
+        self.most = most
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self[piece] = tuple(self.merge(piece.encode("utf-8", "replace")))
+    def __missing__(self, piece: str) -> list[int]:
+        ids = self[piece] = self.merge(piece)
         return ids
 
     def trim(self) -> None:
         if len(self) > self.most:
             self.clear()
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Join the pair of lowest rank, the leftmost first, until none is known."""
-        ranks = self.ranks
-        if piece in ranks:
-            return [ranks[piece]]
-        n = len(piece)
-        ends, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(ranks[piece[i:i + 2]], i, i + 2) for i in range(n - 1) if piece[i:i + 2] in ranks]
-        heapq.heapify(heap)
-        while heap:
-            _, i, end = heapq.heappop(heap)
-            middle = ends[i]
-            if middle == 0 or middle >= end or ends[middle] != end:
-                continue  # a part of this pair has been merged since
-            ends[i], ends[middle] = end, 0
-            if end < n:
-                before[end] = i
-                if (rank := ranks.get(piece[i:ends[end]])) is not None:
-                    heapq.heappush(heap, (rank, i, ends[end]))
-            if (j := before[i]) >= 0 and (rank := ranks.get(piece[j:end])) is not None:
-                heapq.heappush(heap, (rank, j, end))
-        ids, i = [], 0
-        while i < n:
-            ids.append(ranks[piece[i:ends[i]]])
-            i = ends[i]
-        return ids
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ranks of a rank file: base64 text and a number a line."""
@@ -202,55 +179,59 @@ def encode(texts: list[str], merges: Merges) -> Iterator[tuple[list[int], np.nda
         yield list(chain.from_iterable(map(merges.__getitem__, pieces))), starts
 
 
-def encoder(ranks: dict[bytes, int]):
-    """A column function: text to ``ids`` and ``piece_starts``."""
-    @F.pandas_udf("ids array<int>, piece_starts array<int>")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
+                 offsets: bool = True) -> DataFrame:
+    """``docs`` with ``token_ids`` and, with ``offsets``, ``piece_starts``: where in
+    the text, in characters, each piece of the split pattern begins.
+
+    A null text encodes as the empty one: no ids. Special tokens do not exist;
+    their names are ordinary text. Columns of these names are replaced.
+    """
+    def start():
         merges = Merges(ranks)
-        for texts in batches:
-            rows = []
-            for part in chunks(texts):
-                rows += [(np.array(ids, np.int32), starts.astype(np.int32))
-                         for ids, starts in encode(part, merges)]
-                merges.trim()
-            yield pd.DataFrame(rows, columns=["ids", "piece_starts"])
-    return run
-
-
-def decoder(ranks: dict[bytes, int]):
-    """A column function: token ids to the bytes they stand for."""
-    @F.pandas_udf("binary")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = {rank: token for token, rank in ranks.items()}
-        for ids in batches:
-            yield pd.Series([b"".join(map(tokens.__getitem__, row.tolist())) for row in ids],
-                            dtype=object)
-    return run
 
+        def rows(texts: list[str | None]) -> list[pa.Array]:
+            merges.trim()
+            found = list(encode([t or "" for t in texts], merges))
+            return [_lists([x[i] for x in found]) for i in range(1 + offsets)]
+        return rows
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``tokens`` of ``ids`` and ``piece_starts``.
+    return map_texts(docs, text, "token_ids array<int>" + ", piece_starts array<int>" * offsets, start)
 
-    A null text encodes as the empty one: no ids. Special tokens do not exist;
-    their names are ordinary text. Any column named ``tokens`` is replaced.
-    """
-    return docs.withColumn("tokens", encoder(ranks)(F.col(text)))
+
+def decode_ids(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids") -> DataFrame:
+    """``docs`` with ``decoded``, the bytes that the token ids stand for (null: none)."""
+    kept = [c for c in docs.columns if c != "decoded"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = {rank: token for token, rank in ranks.items()}
+        for batch in batches:
+            for first in range(0, batch.num_rows, 256):
+                part = batch.slice(first, 256)
+                texts = [b"".join(map(tokens.__getitem__, row.values.to_numpy().tolist()))
+                         if row.is_valid else b"" for row in part.column(kept.index(ids))]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
+                                                 [*kept, "decoded"])
+
+    docs = docs.select(*kept)
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("decoded", BinaryType())]))
 
 
-def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes of a column of token id arrays (never null)."""
-    return decoder(ranks)(ids)
+def _lists(rows: list) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    flat = np.fromiter(chain.from_iterable(rows), np.int32, ends[-1])
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
 
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode the ids again, and return counts and digests:
     ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = encode_texts(docs.select("doc_id", "text"), ranks).select("doc_id", "tokens.ids")
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    encoded = encode_texts(docs.select("doc_id", "text"), ranks, offsets=False)
+    return decode_ids(encoded.drop("text"), ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
