@@ -20,7 +20,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -117,29 +116,40 @@ def _rows(forest: Forest, leaves: int | None, names: str):
     return run
 
 
-def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Inner products summed in the order of the components, so that equal vectors
-    get equal scores in whatever company they are computed."""
-    total = np.zeros((len(queries), len(vectors)))
-    for one, other in zip(queries.T, vectors.T):
-        total += one[:, None] * other
+def inner_products(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Row by row, summed in the order of the components, so that equal vectors get
+    equal scores in whatever company they are computed."""
+    total = np.zeros(len(one))
+    for a, b in zip(one.T, other.T):
+        total += a * b
     return total
 
 
 def _rank(most: int):
     """For the queries of a leaf, its ``most`` best vectors and any equal to the last."""
-    def run(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        if len(held) and len(asked):
-            unpack = lambda packed: np.frombuffer(b"".join(packed), float).reshape(len(packed), -1)
-            vectors, ids = unpack(held["vector"]), held["id"].to_numpy()
+    def run(held: pa.Table, asked: pa.Table) -> pa.Table:
+        unpack = lambda column: np.frombuffer(b"".join(column.to_pylist()), float).reshape(len(column), -1)
+        queries, ends, scores, ids = asked["query"], [np.zeros(1, int)], [np.zeros(0)], [np.zeros(0, int)]
+        if not len(held):
+            queries = queries[:0]
+        elif len(asked):
+            vectors, own = unpack(held["vector"]), held["id"].to_numpy()
             for first in range(0, len(asked), 256):
-                part = asked.iloc[first:first + 256]
-                for query, scores in zip(part["query"], inner_products(unpack(part["vector"]), vectors)):
-                    least = np.partition(scores, -most)[-most] if len(scores) > most else -np.inf
-                    best = np.flatnonzero(scores >= least)
-                    rows.append((query, [{"score": s, "id": i} for s, i in zip(scores[best].tolist(), ids[best].tolist())]))
-        return pd.DataFrame(rows, columns=["query", "found"])
+                part = unpack(asked["vector"][first:first + 256])
+                rough = part @ vectors.T
+                if len(own) > most:
+                    least = np.partition(rough, -most, axis=1)[:, -most]
+                    slack = 1e-9 * (np.abs(least) + 1)
+                    query, best = np.nonzero(rough >= (least - slack)[:, None])
+                else:
+                    query, best = np.nonzero(np.ones_like(rough))
+                scores.append(-inner_products(part[query], vectors[best]))
+                ids.append(own[best])
+                ends.append(ends[-1][-1] + np.cumsum(np.bincount(query, minlength=len(part))))
+        found = pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), pa.array(np.concatenate(ids))],
+                                           ["minus", "id"])
+        found = pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), found)
+        return pa.table({"query": queries, "found": found})
     return run
 
 
@@ -184,16 +194,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, share:
     index = unique.select("id", "vector").mapInArrow(_rows(forest, None, "cell id vector"),
                                                      "cell long, id long, vector binary")
     asked = queries.mapInArrow(_rows(forest, visited, "cell query vector"), "cell long, query long, vector binary")
-    found = index.groupBy("cell").cogroup(asked.groupBy("cell")).applyInPandas(
-        _rank(k + 1), "query long, found array<struct<score: double, id: long>>")
-    best = found.groupBy("query").agg(F.slice(F.sort_array(F.array_distinct(F.flatten(
-        F.collect_list("found"))), False), 1, 2 * k + 2).alias("found"))
+    found = index.groupBy("cell").cogroup(asked.groupBy("cell")).applyInArrow(
+        _rank(k + 1), "query long, found array<struct<minus: double, id: long>>")
+    # A vector is found in each tree at most once, with the same score.
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, trees * (k + 1))
+    best = found.groupBy("query").agg(F.slice(F.array_distinct(merged), 1, k + 1).alias("found"))
     # Each vector found stands for all its copies.
     answers = (best.select("query", F.explode("found").alias("hit")).join(unique.select("id", "ids"),
                                                                           F.col("hit.id") == F.col("id"))
-               .select("query", F.explode("ids").alias("vec_id"), F.col("hit.score").alias("score"))
+               .select("query", "hit.minus", F.explode("ids").alias("vec_id"))
                .groupBy("query").agg(F.slice(F.sort_array(F.collect_list(
-                   F.struct((-F.col("score")).alias("minus"), F.col("vec_id")))), 1, k + 1).alias("answer")))
+                   F.struct("minus", "vec_id"))), 1, k + 1).alias("answer")))
     by_copy = answers.join(unique.select(F.col("id").alias("query"), F.col("copy").alias("same")), "query")
     joined = asking.select(F.col("vec_id").alias("query_id"), "copy").join(
         by_copy, F.reverse("copy") == F.reverse("same"))
