@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import duck
+from table_checks import duck
 from wattlake.plans import certificates as C
 from wattlake.plans import consumption as K
 from wattlake.plans import energy_reports as E

@@ -194,3 +194,10 @@ def test_folded_report_equals_pair_report(spark):
     rows_folded = ops.address_mean_intensity(ops.filter_gap_band(
         ops.with_measures(ops.weighted_analysis(certs, matched)))).orderBy(*key).collect()
     assert [r["rows"] for r in rows_pairs] == [r["rows"] for r in rows_folded]
+
+
+def test_a_final_line_break_is_no_number_or_date(spark):
+    from wattlake.functions.dates import year_of
+    from wattlake.functions.numbers import coerce_numeric
+    df = spark.createDataFrame([("1.5\n", "2022-03-04\n"), ("1.5", "2022-03-04")], "n string, d string")
+    assert [tuple(r) for r in df.select(coerce_numeric("n"), year_of("d")).collect()] == [(None, None), (1.5, 2022)]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck
+from table_checks import duck
 from wattlake.operators import prediction as P
 from wattlake.operators import profiling
 from wattlake.plans import energy_reports as E

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A plain decimal number with '.' as separator, optionally signed, with optional
 # surrounding ASCII spaces. Commas, digit groups, NaN, Infinity, exponents and
 # type suffixes such as 1d are not numbers here.
-DECIMAL_TEXT = "^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *$"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *\z"
 
 
 def _col(c) -> Column:

@@ -246,7 +246,7 @@ def approx_gap_quantiles(measured: DataFrame, quantiles=QUANTILES,
             .select("annee", F.col("q").cast("double"), F.col("gap_kwh").cast("double")))
 
 
-WORSE_THAN = {"C": ("D", "E", "F", "G")}
+CLASSES = "ABCDEFG"
 
 
 def renovation_potential(scenarios: DataFrame, target: str = "C", tariff: str = "Base",
@@ -258,7 +258,7 @@ def renovation_potential(scenarios: DataFrame, target: str = "C", tariff: str =
     tariff; addresses already at or better than the target count as reported
     only.
     """
-    worse = WORSE_THAN.get(target, ())
+    worse = CLASSES[CLASSES.index(target) + 1:]
     chosen = scenarios.filter((F.col("target_class") == target) & (F.col("tariff") == tariff))
     is_worse = F.col("current_class").isin(list(worse))
     base = scenarios.select("annee", area, "adresse_ban").distinct()
@@ -266,7 +266,8 @@ def renovation_potential(scenarios: DataFrame, target: str = "C", tariff: str =
              .agg(F.count(F.lit(1)).alias("addresses_to_renovate"),
                   F.sum("delta_kwh").alias("delta_kwh"), F.sum("cost_eur").alias("cost_eur")))
     counts = base.groupBy("annee", area).agg(F.count(F.lit(1)).alias("addresses"))
-    out = counts.join(moves, ["annee", area], "left")
+    moves = moves.withColumnsRenamed({"annee": "_year", area: "_area"})
+    out = counts.join(moves, (F.col("annee") == F.col("_year")) & F.col(area).eqNullSafe(F.col("_area")), "left")
     return out.select("annee", area, "addresses",
                       F.coalesce("addresses_to_renovate", F.lit(0)).cast("bigint")
                       .alias("addresses_to_renovate"), "delta_kwh", "cost_eur")

@@ -30,7 +30,8 @@ def _double(value: float) -> str:
 
 
 def _num_sql(col: str) -> str:
-    return f"(CASE WHEN `{col}` RLIKE '{DECIMAL_TEXT}' THEN TRY_CAST(TRIM(`{col}`) AS DOUBLE) END)"
+    pattern = DECIMAL_TEXT.replace("\\", "\\\\")  # as an SQL literal
+    return f"(CASE WHEN `{col}` RLIKE '{pattern}' THEN TRY_CAST(TRIM(`{col}`) AS DOUBLE) END)"
 
 
 def scaling_statement(scaling: Scaling, prefix: str = "_z_") -> str:

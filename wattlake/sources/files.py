@@ -33,7 +33,7 @@ def _csv_reader(spark: SparkSession, sep: str, mode: str, multi_line: bool):
 
 
 def read_csv_text(spark: SparkSession, path: str, sep: str = ";", mode: str = "FAILFAST",
-                  multi_line: bool = False) -> DataFrame:
+                  multi_line: bool = True) -> DataFrame:
     """Headed CSV with every column as text, names from the header."""
     return _csv_reader(spark, sep, mode, multi_line).csv(path)
 
@@ -41,7 +41,7 @@ def read_csv_text(spark: SparkSession, path: str, sep: str = ";", mode: str = "F
 def read_csv_with_schema(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";",
                          mode: str = "FAILFAST", base_path: str | None = None) -> DataFrame:
     """Headed CSV conformed to a declared schema (no inference pass)."""
-    reader = _csv_reader(spark, sep, mode, False).schema(schema)
+    reader = _csv_reader(spark, sep, mode, True).schema(schema)
     if base_path:
         reader = reader.option("basePath", base_path)
     return reader.csv(path)
@@ -51,7 +51,7 @@ def infer_csv_schema(spark: SparkSession, path: str, sep: str = ";",
                      text_cols: Iterable[str] = (), sampling_ratio: float = 1.0) -> T.StructType:
     """Types inferred from (a sample of) the data, with ``text_cols`` kept as text,
     so codes such as 01004 never lose their leading zero."""
-    inferred = (_csv_reader(spark, sep, "FAILFAST", False).option("inferSchema", "true")
+    inferred = (_csv_reader(spark, sep, "FAILFAST", True).option("inferSchema", "true")
                 .option("samplingRatio", str(sampling_ratio)).csv(path).schema)
     keep = set(text_cols)
     return T.StructType([T.StructField(f.name, T.StringType() if f.name in keep else f.dataType, True)
@@ -75,7 +75,7 @@ def read_csv_shards(spark: SparkSession, directory: str, sep: str = ";",
     """Every shard of a directory (for example one gzip file per department) as
     one table of text columns. Gzip files cannot be split, so parallelism comes
     from the number of shards."""
-    return (_csv_reader(spark, sep, "FAILFAST", False).option("pathGlobFilter", pattern)
+    return (_csv_reader(spark, sep, "FAILFAST", True).option("pathGlobFilter", pattern)
             .option("recursiveFileLookup", "true").csv(directory))
 
 
