@@ -42,5 +42,12 @@ def test_bytes_removed(spark):
 
 
 def test_maximal_repeats():
-    found = {(n, tuple(sorted(at))) for n, at in maximal_repeats([b"xabcabcy", b"zabcaq"], 3)}
+    found = {(n, tuple(sorted(at))) for n, at in maximal_repeats([b"xabcabcy", b"zabcaq"], 3).groups()}
     assert found == {(4, ((0, 1), (1, 1))), (3, ((0, 1), (0, 4), (1, 1)))}
+
+
+def test_sorting_in_parts_changes_nothing():
+    rng = random.Random(7)
+    pieces = [bytes(rng.choices(b"ab", k=60)) for _ in range(30)]
+    groups = lambda at_once: sorted((n, tuple(sorted(at))) for n, at in maximal_repeats(pieces, 6, at_once).groups())
+    assert groups(10 ** 6) == groups(7) == groups(1) and len(groups(7)) > 50

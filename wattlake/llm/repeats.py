@@ -16,6 +16,7 @@ Equal texts are folded first: they repeat each other as a whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -70,12 +71,36 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return chosen.astype(np.int32), values[chosen].view(np.int64)
 
 
-def maximal_repeats(pieces: list[bytes], least: int = LEAST) -> list[tuple[int, list[tuple[int, int]]]]:
-    """``(length, [(piece, place), ...])`` of the strings of at least ``least`` bytes
-    that occur more than once and that no longer string explains everywhere."""
+@dataclass
+class Repeats:
+    """Suffixes in sorted order, as piece and place, and the maximal repeats among
+    them: the rows from ``first`` to before ``end`` share ``length`` bytes."""
+    piece: np.ndarray
+    place: np.ndarray
+    length: np.ndarray
+    first: np.ndarray
+    end: np.ndarray
+
+    def longest(self) -> np.ndarray:
+        """The longest maximal repeat at each suffix (0: none)."""
+        result = np.zeros(len(self.piece), np.int64)
+        for i in np.argsort(self.length, kind="stable"):
+            result[self.first[i]:self.end[i]] = self.length[i]
+        return result
+
+    def groups(self) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+        """Length and all occurrences of each maximal repeat."""
+        for length, first, end in zip(self.length.tolist(), self.first, self.end):
+            yield length, list(zip(self.piece[first:end].tolist(), self.place[first:end].tolist()))
+
+
+def maximal_repeats(pieces: list[bytes], least: int = LEAST, at_once: int = 50_000) -> Repeats:
+    """The strings of at least ``least`` bytes that occur more than once and that no
+    longer string explains everywhere. About ``at_once`` suffixes are held at a time."""
+    nothing = Repeats(*[np.zeros(0, int)] * 5)
     long = [i for i, piece in enumerate(pieces) if len(piece) >= least]
     if not long:
-        return []
+        return nothing
     data = np.frombuffer(b"".join(pieces[i] for i in long), np.uint8)
     ends = np.cumsum([len(pieces[i]) for i in long])
     begins = ends - [len(pieces[i]) for i in long]
@@ -89,24 +114,43 @@ def maximal_repeats(pieces: list[bytes], least: int = LEAST) -> list[tuple[int,
     np.minimum.at(low, kind, before)
     np.maximum.at(high, kind, before)
     kept = (count > 1)[kind] & (low < high)[kind]
-    places, before = places[kept], before[kept].tolist()
-    if not len(places):
-        return []
-    whole, stop = data.tobytes(), ends[own[places]]
-    suffixes = [whole[a:b] for a, b in zip(places.tolist(), stop.tolist())]
+    if not kept.any():
+        return nothing
+    # Suffixes of one interval begin alike, so some kinds at a time can be sorted.
+    rows = np.flatnonzero(kept)
+    rows = rows[np.argsort(kind[rows], kind="stable")]
+    bounds = np.flatnonzero(np.diff(kind[rows])) + 1
+    cuts = [0, *bounds[np.searchsorted(bounds, np.arange(at_once, len(rows), at_once)).clip(max=len(bounds) - 1)],
+            len(rows)] if len(bounds) else [0, len(rows)]
+    whole, parts, found = data.tobytes(), [], [np.zeros((0, 3), int)]
+    for low, high in zip(cuts, cuts[1:]):
+        part = rows[low:high]
+        if len(part):
+            suffixes = [whole[a:b] for a, b in zip(places[part].tolist(), ends[own[places[part]]].tolist())]
+            order, intervals = _suffix_array(suffixes, before[part], least)
+            parts.append(places[part[order]])
+            found.append(intervals + [0, low, low])
+    place = np.concatenate(parts)
+    return Repeats(np.array(long)[own[place]], place - begins[own[place]], *np.concatenate(found).T)
+
+
+def _suffix_array(suffixes: list[bytes], before: np.ndarray, least: int) -> tuple[list[int], np.ndarray]:
+    """The suffixes' sorted order, and ``length, first, end`` of the maximal repeats
+    in it, given the byte ``before`` each suffix."""
     order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
     common = [_common(suffixes[a], suffixes[b]) for a, b in zip(order, order[1:])]
+    # Rows of an interval follow different bytes if any two neighbours do.
+    changes = np.concatenate([[0], np.cumsum(np.diff(before[order]) != 0)]).tolist()
     found, stack = [], []  # open intervals: common prefix, first row
     for row, length in enumerate([*common, 0]):
         first = row
         while stack and stack[-1][0] > length:
             shared, first = stack.pop()
-            rows = order[first:row + 1]
-            if len({before[r] for r in rows}) > 1:
-                found.append((shared, [(long[own[places[r]]], int(places[r] - begins[own[places[r]]])) for r in rows]))
+            if changes[first] != changes[row]:
+                found.append((shared, first, row + 1))
         if length >= least and (not stack or stack[-1][0] < length):
             stack.append((length, first))
-    return found
+    return order, np.array(found, int).reshape(-1, 3)
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -146,14 +190,12 @@ def _covered(group: pa.Table) -> pa.Table:
         else:
             at.append((units[i], begins[i]))
             pieces.append(data[i])
-    spans = {}
-    for length, occurrences in maximal_repeats(pieces):
-        for piece, place in occurrences:
-            spans[piece, place] = max(length, spans.get((piece, place), 0))
-    rows = [(at[piece][0], at[piece][1] + place, at[piece][1] + place + length)
-            for (piece, place), length in spans.items()]
-    return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(
-        (("unit", pa.int64()), ("first", pa.int32()), ("end", pa.int32())))})
+    repeats = maximal_repeats(pieces)
+    length = repeats.longest()
+    text, begin = (np.array([a[i] for a in at], np.int64)[repeats.piece[length > 0]] for i in (0, 1))
+    first = begin + repeats.place[length > 0]
+    return pa.table({"unit": pa.array(text), "first": pa.array(first.astype(np.int32)),
+                     "end": pa.array((first + length[length > 0]).astype(np.int32))})
 
 
 def repeated_spans(docs: DataFrame, per_bucket: int = 4000) -> DataFrame:
@@ -172,11 +214,15 @@ def repeated_spans(docs: DataFrame, per_bucket: int = 4000) -> DataFrame:
 
     path = scratch_path(spark, "anchors")
     (map_texts(keyed, "text", "anchors array<struct<place: int, hash: long>>", lambda: rows)
-     .select("unit", F.explode("anchors").alias("anchor")).select("unit", "anchor.*").distinct().write.parquet(path))
+     .select("unit", F.explode("anchors").alias("anchor")).select("unit", "anchor.*").write.parquet(path))
     every = spark.read.parquet(path)
-    shared = every.groupBy(F.col("hash").alias("twice")).count().where("count > 1").drop("count")
+    # Equal texts have equal units, so their anchors count once.
+    shared = (every.groupBy(F.col("hash").alias("twice")).agg(F.min("unit").alias("a"), F.max("unit").alias("b"),
+                                                             F.min("place").alias("c"), F.max("place").alias("d"))
+              .where("a != b OR c != d").select("twice"))
     held = every.join(shared, F.hex("hash") == F.hex("twice")).select("unit", "place", "hash")
-    places = held.groupBy("unit").agg(F.collect_list(F.struct("place", "hash")).alias("anchors"), F.count("*").alias("n"))
+    places = held.groupBy("unit").agg(F.collect_set(F.struct("place", "hash")).alias("anchors")).withColumn(
+        "n", F.size("anchors"))
     places_path = scratch_path(spark, "shared-anchors")
     places.write.parquet(places_path)
     places = spark.read.parquet(places_path)
