@@ -6,6 +6,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from wattlake.operators import profiling
 from wattlake.plans import energy_reports as E
 from wattlake.plans import prediction as R
 from wattlake.plans import tables as T
-from wattlake.schemas import MODEL_FEATURES, PER_SITE_MWH
+from wattlake.schemas import DASHBOARD_CATEGORIES, MODEL_FEATURES, PER_SITE_MWH
 from wattlake.streaming.ingest import ingest_incremental
 
 
@@ -49,11 +50,17 @@ def test_artifacts_are_reused(spark, sf, tmp_path):
     enc1, sc1 = R.load_or_fit_artifacts(spark, analysis, path)
     # A second call with other data must not refit.
     enc2, sc2 = R.load_or_fit_artifacts(spark, analysis.limit(3), path)
-    assert enc1.labelsArray == enc2.labelsArray
+    ranks = {(r.column_name, r.category): r["rank"] for r in enc1.collect()}
+    assert ranks == {(r.column_name, r.category): r["rank"] for r in enc2.collect()}
     assert sc1.collect() == sc2.collect()
-    for labels in enc1.labelsArray:
-        real = [x for x in labels if x is not None]
-        assert real == sorted(real)
+    rows = analysis.select(*DASHBOARD_CATEGORIES, *MODEL_FEATURES).toPandas()
+    assert ranks == {(c, text): float(rank) for c in DASHBOARD_CATEGORIES
+                     for rank, text in enumerate(sorted(set(rows[c].fillna("nan"))))}
+    for r in sc1.collect():
+        known = pd.to_numeric(rows[r.feature].str.strip() if rows[r.feature].dtype == object else rows[r.feature],
+                              errors="coerce")
+        assert r["mean"] == pytest.approx(known.mean())
+        assert r["stddev"] == pytest.approx(known.std(ddof=0))
 
 
 def test_profiles_match_pandas(spark, sf):

@@ -216,21 +216,19 @@ QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 def gap_by_label(measured: DataFrame) -> DataFrame:
     """Rows, mean and exact median gap per certified label, before any gap filter.
 
-    All three come from one range-partitioned sort (see
+    All three come from range-partitioned ranks (see
     ``wattlake.operators.quantiles``), so a label holding most rows is never
-    gathered into one task; one row per label comes back.
+    gathered into one task.
     """
-    stats = exact_median(measured, ["etiquette_dpe"], "gap_kwh")
-    rows = [(k[0], n, mean, median) for k, (n, mean, median) in stats.items()]
-    return measured.sparkSession.createDataFrame(
-        rows, "etiquette_dpe string, rows bigint, mean_gap_kwh double, median_gap_kwh double")
+    return exact_median(measured, ["etiquette_dpe"], "gap_kwh").select(
+        "etiquette_dpe", F.col("n").alias("rows"), F.col("mean").alias("mean_gap_kwh"),
+        F.col("median").alias("median_gap_kwh"))
 
 
 def exact_gap_quantiles(measured: DataFrame, quantiles=QUANTILES) -> DataFrame:
     """Per year, the gap at rank ceil(q * n) of the non-null gaps, for each q."""
-    found = exact_quantiles(measured, ["annee"], "gap_kwh", quantiles)
-    rows = [(k[0], float(q), float(v)) for k, qs in found.items() for q, v in qs.items()]
-    return measured.sparkSession.createDataFrame(rows, "annee int, q double, gap_kwh double")
+    return exact_quantiles(measured, ["annee"], "gap_kwh", quantiles).select(
+        "annee", F.col("quantile").alias("q"), F.col("value").alias("gap_kwh"))
 
 
 def approx_gap_quantiles(measured: DataFrame, quantiles=QUANTILES,
@@ -254,20 +252,14 @@ def renovation_potential(scenarios: DataFrame, target: str = "C", tariff: str =
     """Per year and area: reported addresses, those metered worse than ``target``,
     and the total kWh and euro change if each of them reached ``target``.
 
-    A filter and one aggregation over the scenario rows of that target and
-    tariff; addresses already at or better than the target count as reported
-    only.
+    Each address is first folded to its move to the target, then areas are
+    summed: one pass over the scenarios. Addresses already at or better than the
+    target count as reported only.
     """
-    worse = CLASSES[CLASSES.index(target) + 1:]
-    chosen = scenarios.filter((F.col("target_class") == target) & (F.col("tariff") == tariff))
-    is_worse = F.col("current_class").isin(list(worse))
-    base = scenarios.select("annee", area, "adresse_ban").distinct()
-    moves = (chosen.filter(is_worse).groupBy("annee", area)
-             .agg(F.count(F.lit(1)).alias("addresses_to_renovate"),
-                  F.sum("delta_kwh").alias("delta_kwh"), F.sum("cost_eur").alias("cost_eur")))
-    counts = base.groupBy("annee", area).agg(F.count(F.lit(1)).alias("addresses"))
-    moves = moves.withColumnsRenamed({"annee": "_year", area: "_area"})
-    out = counts.join(moves, (F.col("annee") == F.col("_year")) & F.col(area).eqNullSafe(F.col("_area")), "left")
-    return out.select("annee", area, "addresses",
-                      F.coalesce("addresses_to_renovate", F.lit(0)).cast("bigint")
-                      .alias("addresses_to_renovate"), "delta_kwh", "cost_eur")
+    moves = ((F.col("target_class") == target) & (F.col("tariff") == tariff)
+             & F.col("current_class").isin(list(CLASSES[CLASSES.index(target) + 1:])))
+    addresses = scenarios.groupBy("annee", area, "adresse_ban").agg(
+        F.count_if(moves).alias("moves"), *[F.sum(F.when(moves, F.col(c))).alias(c) for c in ("delta_kwh", "cost_eur")])
+    return addresses.groupBy("annee", area).agg(
+        F.count(F.lit(1)).alias("addresses"), F.sum("moves").alias("addresses_to_renovate"),
+        F.sum("delta_kwh").alias("delta_kwh"), F.sum("cost_eur").alias("cost_eur"))

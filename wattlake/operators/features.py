@@ -1,10 +1,9 @@
 """Feature preparation: numeric coercion, mean imputation, population scaling
 and ordinal encoding of categories.
 
-Fitting reads the data once with one aggregation and brings back only
-model-sized constants (a mean and a deviation per feature, a sorted label list
-per category); applying them is a plain projection that stays in generated
-code.
+Fitting a scaling reads the data once and brings back a mean and a deviation per
+feature; applying it is a plain projection. An encoder is a table of category
+ranks, and applying it a join.
 """
 
 from __future__ import annotations
@@ -14,17 +13,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions import category_text, coerce_numeric
-from wattlake.session import path_exists
+from wattlake.operators.quantiles import ordered_values
 from wattlake.schemas import (
     CLUSTERING_FEATURES,
     PRIMARY_FINAL_GAP,
     PRIMARY_FINAL_GAP_M2,
 )
+from wattlake.session import path_exists, scratch_path
 
 
 def _q(name: str) -> Column:
@@ -143,43 +142,44 @@ def prepared_features(certs: DataFrame, keep: Sequence[str] = ("n_dpe", "i")) ->
 # --- ordinal encoding ---------------------------------------------------------
 
 
-def fit_ordinal_encoder(df: DataFrame, cols: Sequence[str], suffix: str = "_code",
-                        max_labels: int = 1_000_000) -> StringIndexerModel:
-    """A category encoder: each text's 0-based rank in code-point order.
-    Applying it to an unseen value is an error.
+def fit_ordinal_encoder(df: DataFrame, cols: Sequence[str], path: str | None = None) -> DataFrame:
+    """A category encoder: ``column_name``, ``category`` and ``rank``, each text's
+    0-based rank in code-point order among the texts of its column.
 
-    The number of labels is bounded first (they become the model on the
-    driver). MLlib's ``StringIndexer`` counts the distinct texts of all columns
-    in one distributed pass and sorts them in UTF-16 order, which equals code-point
-    order unless a label holds a character beyond U+FFFF; only then are the
-    labels re-sorted here by code point.
+    The ranks are computed in Spark for any number of texts and saved at ``path``
+    (default: a fresh scratch folder), one partition per column.
     """
-    texted = df.select(*[category_text(_q(c)).alias(f"{c}__text") for c in cols])
-    # The fitted labels come to the driver: bound them before fitting, with a
-    # HyperLogLog estimate (5 % error) of each column's distinct texts.
-    estimate = texted.agg(*[F.approx_count_distinct(f"{c}__text", 0.05).alias(c) for c in cols]).first()
-    if sum(estimate[c] for c in cols) > 1.1 * max_labels:
-        raise ValueError(f"about {sum(estimate[c] for c in cols)} category labels exceed "
-                         f"max_labels={max_labels}")
-    model = StringIndexer(inputCols=[f"{c}__text" for c in cols],
-                          outputCols=[f"{c}{suffix}" for c in cols],
-                          stringOrderType="alphabetAsc", handleInvalid="error").fit(texted)
-    labels = [list(ls) for ls in model.labelsArray]
-    if sum(len(ls) for ls in labels) > max_labels:
-        raise ValueError(f"more than max_labels={max_labels} category labels")
-    if any(ord(ch) > 0xFFFF for ls in labels for lab in ls for ch in lab):
-        model = StringIndexerModel.from_arrays_of_labels(
-            [sorted(ls) for ls in labels], inputCols=[f"{c}__text" for c in cols],
-            outputCols=[f"{c}{suffix}" for c in cols], handleInvalid="error")
-    return model
-
-
-def encode_ordinal(df: DataFrame, model: StringIndexerModel, cols: Sequence[str],
-                   keep: Sequence[str] = (), suffix: str = "_code") -> DataFrame:
-    """Apply a fitted encoder; output ``keep`` columns, then one double per column."""
-    texted = df.select(*[_q(k) for k in keep], *[category_text(_q(c)).alias(f"{c}__text") for c in cols])
-    coded = model.transform(texted)
-    return coded.select(*[_q(k) for k in keep], *[_q(f"{c}{suffix}").alias(c) for c in cols])
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), category_text(_q(c)).alias("category"))
+                        for c in cols])
+    texts = df.select(F.inline(entries)).distinct()
+    path = path or scratch_path(df.sparkSession, "encoder")
+    (ordered_values(texts, ["column_name"], "category")
+     .select("column_name", "category", F.col("before").cast("double").alias("rank"))
+     .write.partitionBy("column_name").parquet(path))
+    return read_ordinal_encoder(df.sparkSession, path)
+
+
+def read_ordinal_encoder(spark: SparkSession, path: str) -> DataFrame:
+    """The encoder saved at ``path``."""
+    return spark.read.schema("category string, rank double, column_name string").parquet(path)
+
+
+def encode_ordinal(df: DataFrame, encoder: DataFrame, cols: Sequence[str],
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns, then the rank of each column's text, as a double. A text
+    the encoder does not know is an error.
+
+    Each column is joined with its own ranks; Spark broadcasts those that are small.
+    """
+    coded = df.select(*[_q(k).alias(f"_k{i}") for i, k in enumerate(keep)],
+                      *[category_text(_q(c)).alias(f"_t{i}") for i, c in enumerate(cols)])
+    for i, c in enumerate(cols):
+        ranks = encoder.where(F.col("column_name") == c).select(F.col("category").alias(f"_c{i}"),
+                                                                F.col("rank").alias(f"_r{i}"))
+        coded = coded.join(ranks, F.col(f"_t{i}") == F.col(f"_c{i}"), "left")
+    return coded.select(*[F.col(f"_k{i}").alias(k) for i, k in enumerate(keep)], *[
+        F.coalesce(f"_r{i}", F.raise_error(F.concat(F.lit(f"unknown category of {c}: "), F.col(f"_t{i}")))
+                   .cast("double")).alias(c) for i, c in enumerate(cols)])
 
 
 def load_or_fit(path: str, estimator, df: DataFrame):

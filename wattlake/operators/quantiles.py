@@ -1,115 +1,68 @@
-"""Exact order statistics per group without gathering a group in one task.
+"""Exact ranks, medians and quantiles per group, for groups of any size.
 
 Spark's exact ``percentile`` and ``median`` merge every distinct value of a
-group into one buffer, which breaks when one group holds a large share of the
-rows. Here the values are range-partitioned and sorted by (group, value), so a
-large group spreads over many partitions; per-partition counts (one small row
-per partition and group) locate each requested rank, and only the rows at
-those ranks are fetched. The sorted copy is persisted, so both passes read
-the same partitions of one physical plan (a lost block is recomputed from the
-same shuffle and range bounds).
+group into one buffer, and a window over a group sorts it in one task. Here
+equal values are folded into one row with their number, those rows are
+range-partitioned by (group, value), so that a large group spreads over many
+partitions, and each partition's rows are counted on from the partitions before it.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pyspark.storagelevel import StorageLevel
-
-
-def _sorted_with_positions(df: DataFrame, groups: Sequence[str], value: str,
-                           partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The range bounds are sampled from the input before the shuffle reads
-    # it, so the projected input is cached to be computed once.
-    data = df.select(*groups, value).filter(F.col(value).isNotNull()).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    ranged = (data.repartitionByRange(n_parts, *groups, value)
-              .sortWithinPartitions(*groups, value)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    return ranged.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def values_at_ranks(df: DataFrame, groups: Sequence[str], value: str,
-                    ranks_for, partitions: int | None = None,
-                    max_entries: int = 1_000_000) -> dict:
-    """Values at 1-based ranks within each group, ascending, nulls skipped.
-
-    ``ranks_for(n)`` gives the ranks wanted for a group of n values. Returns
-    {group key tuple: (n, {rank: value}, sum of values)}.
-
-    Made for a few large groups (labels, years): the driver receives one
-    count per partition and group. For many small groups, Spark's own
-    ``percentile`` per group is the better tool.
-    """
-    ranked = _sorted_with_positions(df, groups, value, partitions)
-    stats = (ranked.groupBy("_pid", *groups)
-             .agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_m0"),
-                  F.sum(value).alias("_s")).limit(max_entries + 1).collect())
-    if len(stats) > max_entries:
-        ranked.unpersist()
-        raise ValueError("too many (partition, group) counts for a rank search; "
-                         "use a per-group percentile instead")
-    per_group = defaultdict(list)
-    totals: dict = defaultdict(float)
-    for r in stats:
-        key = tuple(r[g] for g in groups)
-        per_group[key].append((r["_pid"], r["_c"], r["_m0"]))
-        totals[key] += float(r["_s"])
-    wanted = {}
-    sizes = {}
-    for key, parts in per_group.items():
-        parts.sort()
-        n = sum(c for _, c, _ in parts)
-        sizes[key] = n
-        for rank in sorted(set(ranks_for(n))):
-            before = 0
-            for _, c, m0 in parts:
-                if rank <= before + c:
-                    wanted[m0 + rank - before - 1] = (key, rank)
-                    break
-                before += c
-    found: dict = {key: {} for key in sizes}
-    if wanted:
-        rows = ranked.filter(F.col("_mid").isin(list(wanted))).select("_mid", value).collect()
-        for r in rows:
-            key, rank = wanted[r["_mid"]]
-            found[key][rank] = r[value]
-    ranked.unpersist()
-    return {key: (sizes[key], found[key], totals[key]) for key in sizes}
-
-
-def median_ranks(n: int) -> list[int]:
-    """The one or two middle ranks of n values."""
-    return [(n + 1) // 2, n // 2 + 1]
-
-
-def exact_median(df: DataFrame, groups: Sequence[str], value: str) -> dict:
-    """Per group: (count, mean, median), the median of an even count being the
-    mean of the two middle values; nulls skipped."""
-    found = values_at_ranks(df, groups, value, median_ranks)
-    result = {}
-    for key, (n, vals, total) in found.items():
-        lo, hi = median_ranks(n)
-        result[key] = (n, total / n, (float(vals[lo]) + float(vals[hi])) / 2.0)
-    return result
-
-
-def quantile_rank(n: int, q: float) -> int:
-    """Rank ceil(q * n), kept within 1..n."""
-    return min(n, max(1, math.ceil(q * n - 1e-9)))
-
-
-def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
-                    qs: Sequence[float]) -> dict:
-    """For each group: {q: value at rank ceil(q * n)}."""
-    found = values_at_ranks(df, groups, value, lambda n: [quantile_rank(n, q) for q in qs])
-    return {key: {q: vals[quantile_rank(n, q)] for q in qs}
-            for key, (n, vals, _) in found.items()}
+from wattlake.session import materialize
+
+
+def ordered_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Each distinct value of each group, once: the ``groups`` columns, ``value``,
+    ``copies`` (rows that hold it), ``before`` (rows of the group with a smaller
+    value) and ``total`` (rows of the group). Null values are skipped; a null
+    group is a group."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folded = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
+              .agg(F.count(F.lit(1)).alias("copies")))
+    # Sampled range bounds could change if the rows were computed again.
+    placed = materialize(folded.repartitionByRange(parts, *groups, value)
+                         .withColumn("_part", F.spark_partition_id()))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("_part", *groups).agg(F.sum("copies").alias("_held"))
+               .select(F.col("_part").alias("_at"), *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
+                       F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_earlier"),
+                       F.sum("_held").over(Window.partitionBy(*groups)).alias("total")))
+    within = (Window.partitionBy("_part", *groups).orderBy(value)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    same = reduce(Column.__and__, (F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)),
+                  F.col("_part") == F.col("_at"))
+    return (placed.withColumn("_within", F.coalesce(F.sum("copies").over(within), F.lit(0)))
+            .join(offsets, same)
+            .select(*groups, value, "copies", (F.col("_earlier") + F.col("_within")).alias("before"), "total"))
+
+
+def _value_at(rank: Column, value: str) -> Column:
+    """Aggregate over ``ordered_values``: the value at a 1-based rank of its group."""
+    return F.max(F.when((F.col("before") < rank) & (rank <= F.col("before") + F.col("copies")), F.col(value)))
+
+
+def exact_median(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Per group ``n``, ``mean`` and ``median`` of a numeric column, the median of an
+    even count being the mean of the two middle values; nulls are skipped."""
+    total = F.col("total")
+    low, high = F.floor((total + 1) / 2), F.floor(total / 2) + 1
+    return ordered_values(df, groups, value).groupBy(*groups).agg(
+        F.sum("copies").alias("n"), (F.sum(F.col(value) * F.col("copies")) / F.sum("copies")).alias("mean"),
+        ((_value_at(low, value) + _value_at(high, value)) / 2).alias("median"))
+
+
+def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
+    """Per group and entry of ``qs``: ``quantile`` and ``value``, the one at rank
+    ceil(quantile * n), at least 1."""
+    found = ordered_values(df, groups, value).groupBy(*groups).agg(*[
+        _value_at(F.greatest(F.lit(1), F.ceil(F.lit(q) * F.col("total") - 1e-9)), value).alias(f"_q{i}")
+        for i, q in enumerate(qs)])
+    return found.select(*groups, F.inline(F.array(*[
+        F.struct(F.lit(float(q)).alias("quantile"), F.col(f"_q{i}").alias("value")) for i, q in enumerate(qs)])))

@@ -107,8 +107,8 @@ FROM dpe_new_build"""
 def encode_ordinal(spark: SparkSession, root: str) -> DataFrame:
     """The eighteen dashboard categories encoded as code-point ranks of their text."""
     d = T.existing_certificates(spark, root)
-    model = fit_ordinal_encoder(d, DASHBOARD_CATEGORIES)
-    return apply_encoder(d, model, DASHBOARD_CATEGORIES, keep=("n_dpe", "i"))
+    encoder = fit_ordinal_encoder(d, DASHBOARD_CATEGORIES)
+    return apply_encoder(d, encoder, DASHBOARD_CATEGORIES, keep=("n_dpe", "i"))
 
 
 ENCODE_ORDINAL_SQL = "SELECT n_dpe, i, " + ", ".join(

@@ -3,14 +3,13 @@ and the category encoder and scaler artefacts of the dashboard model."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import coerce_numeric
 from wattlake.operators import prediction as P
 from wattlake.operators.energy import address_report
-from wattlake.operators.features import fit_ordinal_encoder
+from wattlake.operators.features import fit_ordinal_encoder, read_ordinal_encoder
 from wattlake.plans import tables as T
 from wattlake.schemas import DASHBOARD_CATEGORIES, MODEL_FEATURES, PER_SITE_MWH
 from wattlake.session import path_exists, scratch_path
@@ -67,34 +66,28 @@ def fit_scaler_stats(df: DataFrame, features) -> list[tuple]:
 
 def load_or_fit_artifacts(spark: SparkSession, analysis: DataFrame, path: str,
                           categories=DASHBOARD_CATEGORIES, features=MODEL_FEATURES):
-    """The category encoder and numeric scaler saved under ``path``; fitted on
+    """The category encoder and numeric scaler saved under ``path``; each is fitted on
     ``analysis`` and saved only when absent, so a second run reuses them."""
     encoder_path, scaler_path = f"{path}/encoder", f"{path}/scaler"
-    if path_exists(spark, encoder_path) and path_exists(spark, scaler_path):
-        return StringIndexerModel.load(encoder_path), spark.read.parquet(scaler_path)
-    present = [c for c in categories if c in analysis.columns]
-    encoder = fit_ordinal_encoder(analysis, present)
-    encoder.write().overwrite().save(encoder_path)
-    stats = fit_scaler_stats(analysis, features)
-    scaler = spark.createDataFrame(stats, "feature string, mean double, stddev double")
-    scaler.write.mode("overwrite").parquet(scaler_path)
-    return StringIndexerModel.load(encoder_path), spark.read.parquet(scaler_path)
-
-
-def artifacts_frame(spark: SparkSession, encoder: StringIndexerModel, scaler: DataFrame) -> DataFrame:
+    if not path_exists(spark, encoder_path):
+        fit_ordinal_encoder(analysis, [c for c in categories if c in analysis.columns], encoder_path)
+    if not path_exists(spark, scaler_path):
+        stats = fit_scaler_stats(analysis, features)
+        spark.createDataFrame(stats, "feature string, mean double, stddev double").write.parquet(scaler_path)
+    return read_ordinal_encoder(spark, encoder_path), spark.read.parquet(scaler_path)
+
+
+def artifacts_frame(encoder: DataFrame, scaler: DataFrame) -> DataFrame:
     """The artefacts as rows: encoder ranks per category, then means and deviations."""
-    rows = []
-    for col, labels in zip(encoder.getInputCols(), encoder.labelsArray):
-        name = col[:-len("__text")] if col.endswith("__text") else col
-        rows += [("encoder", name, lab, float(i)) for i, lab in enumerate(labels) if lab is not None]
-    enc = spark.createDataFrame(rows, "artifact string, column_name string, category string, value double")
+    ranks = encoder.select(F.lit("encoder").alias("artifact"), "column_name", "category",
+                           F.col("rank").alias("value"))
     stats = scaler.select(F.explode(F.array(
         F.struct(F.lit("mean").alias("artifact"), F.col("feature").alias("column_name"),
                  F.lit(None).cast("string").alias("category"), F.col("mean").alias("value")),
         F.struct(F.lit("stddev").alias("artifact"), F.col("feature").alias("column_name"),
                  F.lit(None).cast("string").alias("category"), F.col("stddev").alias("value"))))
         .alias("a")).select("a.*")
-    return enc.unionByName(stats)
+    return ranks.unionByName(stats)
 
 
 def load_or_fit_feature_artifacts(spark: SparkSession, root: str) -> DataFrame:
@@ -103,4 +96,4 @@ def load_or_fit_feature_artifacts(spark: SparkSession, root: str) -> DataFrame:
     analysis = T.analysis_table(spark, root)
     load_or_fit_artifacts(spark, analysis, path)
     encoder, scaler = load_or_fit_artifacts(spark, analysis, path)
-    return artifacts_frame(spark, encoder, scaler)
+    return artifacts_frame(encoder, scaler)
