@@ -15,11 +15,13 @@ Equal texts are folded first: they repeat each other as a whole.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from wattlake.session import read_table, scratch_path
 
 LEAST, GRAM = 200, 50
 BASE = 0x9E3779B97F4A7C15 | 1
+PIECES = pa.schema([("bucket", pa.int64()), ("unit", pa.int64()), ("begin", pa.int32()), ("end", pa.int32()),
+                    ("piece", pa.binary())])
 
 
 def _hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -162,24 +166,50 @@ def _common(a: bytes, b: bytes) -> int:
     return low
 
 
-def _surroundings(places: str, text: str, into: int):
-    """For each anchor, the bytes that a stretch holding it can reach."""
+def _surroundings(places: str, text: str, into: int, remembered: int = 100_000):
+    """For each anchor, the bytes that a stretch holding it can reach.
+
+    Surroundings that a task has met before are not sent again: both places repeat
+    each other from ``begin`` to ``end``, which is sent instead, and what matches
+    the second matches the first. So a passage in very many texts reaches its group
+    once a task. A task forgets what it met after ``remembered`` surroundings.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: dict[tuple[int, bytes], tuple[int, int]] = {}
+        told = set()
         for batch in batches:
             for row in range(batch.num_rows):
                 unit, data = batch.column("unit")[row].as_py(), (batch.column(text)[row].as_py() or "").encode()
-                held = batch.column(places)[row].as_py()
-                begins = [max(0, p["place"] + GRAM - LEAST) for p in held]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([p["hash"] % into for p in held], pa.int64()), pa.array([unit] * len(held), pa.int64()),
-                    pa.array(begins, pa.int32()),
-                    pa.array([data[b:p["place"] + LEAST] for b, p in zip(begins, held)], pa.binary())],
-                    ["bucket", "unit", "begin", "piece"])
+                sent, known = [], []
+                for anchor in sorted(batch.column(places)[row].as_py(), key=lambda p: p["place"]):
+                    begin, end = max(0, anchor["place"] + GRAM - LEAST), min(len(data), anchor["place"] + LEAST)
+                    piece, bucket = data[begin:end], anchor["hash"] % into
+                    key = bucket, hashlib.blake2b(piece, digest_size=16).digest()
+                    first = met.setdefault(key, (unit, begin))
+                    if first == (unit, begin):
+                        sent.append((bucket, unit, begin, end, piece))
+                        continue
+                    if key not in told:
+                        told.add(key)
+                        sent.append((first[0] % into, *first, first[1] + len(piece), None))
+                    if known and begin <= known[-1][1]:
+                        known[-1][1] = end
+                    else:
+                        known.append([begin, end])
+                sent += [(unit % into, unit, begin, end, None) for begin, end in known]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(zip(*sent), PIECES.types)], schema=PIECES)
+                if len(met) > remembered:
+                    met.clear()
+                    told.clear()
     return run
 
 
 def _covered(group: pa.Table) -> pa.Table:
-    """Ranges of bytes that repeats cover, merged by text."""
+    """Ranges of bytes that repeats cover: those known before, and those found here."""
+    known = group.filter(pc.is_null(group["piece"])).select(["unit", "begin", "end"]).rename_columns(
+        ["unit", "first", "end"])
+    group = group.filter(pc.is_valid(group["piece"]))
     units, begins = group["unit"].to_pylist(), group["begin"].to_pylist()
     # Pieces of one text overlap; joined, they are no repeats of each other.
     order, pieces, at = sorted(range(len(units)), key=lambda i: (units[i], begins[i])), [], []
@@ -194,8 +224,9 @@ def _covered(group: pa.Table) -> pa.Table:
     length = repeats.longest()
     text, begin = (np.array([a[i] for a in at], np.int64)[repeats.piece[length > 0]] for i in (0, 1))
     first = begin + repeats.place[length > 0]
-    return pa.table({"unit": pa.array(text), "first": pa.array(first.astype(np.int32)),
-                     "end": pa.array((first + length[length > 0]).astype(np.int32))})
+    found = pa.table({"unit": pa.array(text), "first": pa.array(first.astype(np.int32)),
+                      "end": pa.array((first + length[length > 0]).astype(np.int32))})
+    return pa.concat_tables([known, found])
 
 
 def repeated_spans(docs: DataFrame, per_bucket: int = 4000) -> DataFrame:
@@ -228,7 +259,8 @@ def repeated_spans(docs: DataFrame, per_bucket: int = 4000) -> DataFrame:
     places = spark.read.parquet(places_path)
     into = max(1, (places.agg(F.sum("n")).first()[0] or 0) // per_bucket)
     texts = keyed.join(places, "unit").select("unit", "text", "anchors").dropDuplicates(["unit"])
-    pieces = texts.mapInArrow(_surroundings("anchors", "text", into), "bucket long, unit long, begin int, piece binary")
+    pieces = texts.mapInArrow(_surroundings("anchors", "text", into),
+                              "bucket long, unit long, begin int, end int, piece binary")
     return pieces.groupBy("bucket").applyInArrow(_covered, "unit long, first int, end int")
 
 
