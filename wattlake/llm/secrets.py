@@ -42,10 +42,18 @@ PRIMED = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard
 
 
 def novelty(text: str, start: int, end: int, around: int = 400) -> float:
-    """Bytes that ``text[start:end]`` adds to its compressed surroundings, for each character."""
+    """Bytes that ``text[start:end]`` adds to its compressed surroundings, for each character.
+
+    Copies of the token, or of a long value or path part in it, are no surroundings:
+    they would explain any string, random ones too."""
     compressor = zstandard.ZstdCompressor(level=9, dict_data=PRIMED, write_checksum=False)
-    context = (text[max(0, start - around):start] + " " + text[end:end + around]).encode("utf-8", "replace")
-    token = text[start:end].encode()
+    token = text[start:end]
+    before, after = text[max(0, start - around - len(token)):start], text[end:end + around + len(token)]
+    for part in sorted({token, *token.split("="), *token.split("/")}, key=len, reverse=True):
+        if len(part) >= 20:
+            before, after = (side.replace(part, " " * len(part)) for side in (before, after))
+    context = (before[-around:] + " " + after[:around]).encode("utf-8", "replace")
+    token = token.encode()
     return (len(compressor.compress(context + b" " + token)) - len(compressor.compress(context))) / len(token)
 
 
