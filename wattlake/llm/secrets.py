@@ -26,6 +26,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 SENSITIVE = re.compile(r"(?i)passw|secret|token|key|auth|credential|bearer|private|signature|login|pwd")
+# What may stand between the lines of one string: breaks, also escaped ones, quotes and comment marks.
+BETWEEN = r"(?:\\[rnt]|[\W_])*+"
+JOINED = re.compile(BETWEEN)
+KEY_BLOCK = re.compile(
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"(?:{BETWEEN}[A-Za-z-]+: (?:(?!\\[rn])[^\r\n])*+)*+"
+    rf"{BETWEEN}((?:{BETWEEN}[A-Za-z0-9+/=]{{20,}}+)++"
+    rf"(?:(?:{BETWEEN}[A-Za-z0-9+/=]{{1,19}}+){{1,2}}(?={BETWEEN}(?:END [A-Z0-9 ]*PRIVATE KEY|\Z)))?)")
 
 # Names common in code and configuration; they prime the compressor.
 IDENTIFIERS = """
@@ -63,23 +71,30 @@ def find_secrets(text: str | None, least_novelty: float = 0.7, near: int = 60) -
     Offsets count code points, ends exclusive; ``value_start`` is where the
     secret itself begins. Matches of one known kind never overlap. A ``novel``
     token overlaps no known secret, has letters and digits, and stands within
-    ``near`` characters after a sensitive word. Null and empty texts have none.
+    ``near`` characters after a sensitive word, or directly after another long
+    token that does. All lines of a private key block are one ``novel`` secret,
+    whatever they hold. Null and empty texts have none.
     """
     if not text:
         return []
     found = [(0, *m.span(), m.start(1)) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 8]
     found += [(1, *m.span(), m.start()) for m in ACCESS.finditer(text)]
     found += [(2, *m.span(), m.start()) for m in HEX.finditer(text)]
+    found += [(3, *m.span(1), m.start(1)) for m in KEY_BLOCK.finditer(text)]
     known = sorted((start, end) for _, start, end, _ in found)
-    at = 0
+    at, told = 0, -1  # told: where the last token in a sensitive context ends
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
+        if not (SENSITIVE.search(text, max(0, start - near), start)
+                or told >= 0 and JOINED.match(text, told, start).end() >= start):
+            told = -1
+            continue
+        told = end
         while at < len(known) and known[at][1] <= start:
             at += 1
         token = m[0]
         if (any(a < end and b > start for a, b in known[at:at + 3])
-                or not re.search("[0-9]", token) or not re.search("[A-Za-z]", token)
-                or not SENSITIVE.search(text, max(0, start - near), start)):
+                or not re.search("[0-9]", token) or not re.search("[A-Za-z]", token)):
             continue
         if novelty(text, start, end) >= least_novelty:
             found.append((3, start, end, start))
