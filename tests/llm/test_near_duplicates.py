@@ -58,6 +58,20 @@ def test_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(got.values()))
 
 
+def test_links_between_members_of_a_template(spark):
+    """Pages of one template, any two just too different, and pairs of them just similar enough."""
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
+    template, texts = words(260), []
+    for _ in range(150):
+        own = words(34)
+        texts += [" ".join(template + own), " ".join(template + own[:10] + words(24))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in near_duplicate_groups(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == exact_groups(texts)
+    assert len(set(got.values())) == 150
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     text = "a b c d e f g h"
     docs = spark.createDataFrame([(4, text), (4, text), (None, text), (None, "other words"), (None, None), (9, None)],

@@ -6,9 +6,13 @@ with each other but with two leaders, the text that shares most buckets and one
 drawn by a hash, and likewise among those that agree on the next band too. An
 exact comparison of the shingles keeps the links of similarity 0.8 or more;
 groups are the connected texts. So the work grows with the rows, not with the
-square of a group. What can be missed is a text at the edge of a group, under
-0.8 to all its leaders and barely over it to some other member. Copies of a
-text are folded before all that and never form pairs.
+square of a group. Copies of a text are folded before all that and never form pairs.
+
+Links between two texts that are both no leader are then found exactly. Put in one
+order, rare shingles first, two texts of similarity 0.8 share one of the first
+ninth of the shorter text's shingles and the first fifth of the longer one's. Only
+texts of different groups that do are compared. The order is drawn from a sample;
+it decides how many are compared, never which links are found.
 
 Bucket sizes and leaders are aggregated before the shuffle. Joins that give them
 back to a bucket's rows go through an expression of the key, so that both sides
@@ -102,19 +106,53 @@ def _give_back(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return rows.join(groups, F.hex(F.col(key)) == F.hex(F.col("_key"))).drop("_key")
 
 
-def _bands(docs: DataFrame) -> DataFrame:
-    """``node`` and its bucket keys, ``bucket`` and the finer ``closer``, one row a band."""
+def _common_shingles(docs: DataFrame, sample: int = 5000, most: int = 200_000) -> np.ndarray:
+    """Shingles that several of about ``sample`` texts hold, by value, and how many do."""
+    every = max(1, docs.select("node").count() // sample)
+    hashes = lambda texts: [pa.array([word_shingles(t).view(np.int64) for t in texts], pa.list_(pa.int64()))]
+    drawn = map_texts(docs.where(F.pmod(F.xxhash64("node"), F.lit(every)) == 0), "text", "shingles array<long>",
+                      lambda: hashes).select(F.explode("shingles").alias("shingle"))
+    rows = (drawn.groupBy("shingle").count().where("count > 2").orderBy(F.desc("count"), "shingle").limit(most)
+            .toPandas().sort_values("shingle"))
+    return rows.to_numpy(np.int64).reshape(-1, 2).T
+
+
+def _sign(docs: DataFrame, similarity: float) -> DataFrame:
+    """``node``, the ``keys`` of its bands, its number of shingles ``size``, and the
+    ``first`` of them, rare ones first, of which a similar text that is no longer must hold one."""
     n = COORDINATES // ROWS
+    common, held = _common_shingles(docs)
+
+    def first(shingles: np.ndarray) -> np.ndarray:
+        values = shingles.view(np.int64)
+        count = np.zeros(len(values), np.int64)
+        if len(common):
+            at = np.minimum(np.searchsorted(common, values), len(common) - 1)
+            count = np.where(common[at] == values, held[at], 0)
+        return values[np.lexsort((values, count))[:_reach(len(values), similarity)]]
 
     def rows(texts: list[str | None]) -> list[pa.Array]:
-        signature = dart_signatures([word_shingles(t) for t in texts]).reshape(len(texts), n, ROWS)
+        shingles = [word_shingles(t) for t in texts]
+        signature = dart_signatures(shingles).reshape(len(texts), n, ROWS)
         keys = np.zeros((len(texts), n), np.uint64)
         for i in range(ROWS):
             keys = _mix(keys + signature[:, :, i])
         keys = _mix(keys + np.arange(n, dtype=np.uint64)).view(np.int64)
-        return [pa.array([k.tolist() if s.any() else [] for k, s in zip(keys, signature)], pa.list_(pa.int64()))]
+        return [pa.array([k.tolist() if s.any() else [] for k, s in zip(keys, signature)], pa.list_(pa.int64())),
+                pa.array([len(s) for s in shingles], pa.int32()),
+                pa.array([first(s) for s in shingles], pa.list_(pa.int64()))]
+
+    return map_texts(docs, "text", "keys array<long>, size int, first array<long>", lambda: rows).drop("text")
+
 
-    signed = map_texts(docs, "text", "keys array<long>", lambda: rows).select("node", "keys")
+def _reach(size: int, share: float) -> int:
+    """How many of ``size`` shingles to look at to meet one of any ``share`` of them."""
+    return size - int(np.ceil(share * size - 1e-6)) + 1 if size else 0
+
+
+def _bands(signed: DataFrame) -> DataFrame:
+    """``node`` and its bucket keys, ``bucket`` and the finer ``closer``, one row a band."""
+    n = COORDINATES // ROWS
     return signed.select("node", F.posexplode("keys").alias("band", "bucket"), "keys").select(
         "node", "bucket", F.xxhash64("bucket", F.element_at("keys", (F.col("band") + 1) % n + 1)).alias("closer"))
 
@@ -138,7 +176,9 @@ def _candidates(bands: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose shingle sets have at least this Jaccard similarity."""
-    nodes = pairs.select("node").union(pairs.select(F.col("leader"))).distinct()
+    nodes = materialize(pairs.select("node").union(pairs.select(F.col("leader"))).distinct())
+    if nodes.count() <= 100_000:
+        nodes = F.broadcast(nodes)  # the texts stay where they are
     hashes = lambda texts: [pa.array([word_shingles(t).astype(np.uint32).view(np.int32) for t in texts],
                                      pa.list_(pa.int32()))]
     sets = materialize(map_texts(docs.join(nodes, "node"), "text", "shingles array<int>", lambda: hashes)
@@ -169,6 +209,40 @@ def connected_groups(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _candidates_between(signed: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``leader``: all texts of different groups that can be similar.
+
+    Groups that share a shingle are paired before their texts are, so that a large
+    group costs nothing by itself."""
+    least = 2 * similarity / (1 + similarity)
+    rows = (signed.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+            .select("node", "group", "size", F.posexplode("first").alias("place", "shingle"))
+            .withColumn("early", F.col("place") <= F.col("size") - F.ceil(least * F.col("size") - 1e-6)))
+    shared = materialize(rows.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                                     F.max("early").alias("early"))
+                         .where("low < high AND early").select("shingle"))
+    rows = materialize(rows.join(shared, "shingle").drop("place"))
+    held = materialize(rows.groupBy("shingle", "group").agg(
+        F.max("early").alias("early"), F.min("size").alias("least"), F.max("size").alias("most")))
+    other = lambda table: table.select("shingle", *[F.col(c).alias(f"{c}_2") for c in table.columns if c != "shingle"])
+    near = (held.join(other(held), "shingle")
+            .where("group < group_2 AND (early OR early_2)")
+            .where((F.col("most") >= similarity * F.col("least_2")) & (F.col("most_2") >= similarity * F.col("least")))
+            .select("shingle", "group", "group_2"))
+    pairs = near.join(rows, ["shingle", "group"]).join(other(rows), ["shingle", "group_2"])
+    pairs = pairs.where(
+        (F.least("size", "size_2") >= similarity * F.greatest("size", "size_2"))
+        & F.when(F.col("size") < F.col("size_2"), F.col("early")).when(F.col("size") > F.col("size_2"), F.col("early_2"))
+        .otherwise(F.col("early") & F.col("early_2"))).select("node", "node_2").distinct()
+    # Similar texts differ in so few shingles that their first ones must share at least so many.
+    firsts = signed.select("node", "size", "first")
+    both = pairs.join(firsts, "node").join(firsts.toDF("node_2", "size_2", "first_2"), "node_2")
+    alike = F.ceil(least / 2 * (F.col("size") + F.col("size_2")) - 1e-6)
+    needed = F.least(F.size("first") - F.col("size"), F.size("first_2") - F.col("size_2")) + alike
+    return both.where(F.size(F.array_intersect("first", "first_2")) >= needed).select(
+        "node", F.col("node_2").alias("leader"))
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id`` and ``group_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -183,11 +257,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     blank = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     keyed = docs.select("doc_id", F.when(~blank, F.md5("text")).alias("copy"))
     copies = materialize(keyed.where("copy IS NOT NULL").groupBy("copy").agg(F.min("doc_id").alias("node")))
-    texts = (docs.select(F.col("doc_id").alias("node"), "text").where(~blank & F.col("node").isNotNull())
-             .join(copies.select("node"), "node", "left_semi"))
-    links = _links(texts, _candidates(materialize(_bands(texts))), similarity)
-    groups = copies.join(connected_groups(links), "node", "left").select(
-        F.col("copy"), F.coalesce("group", "node").alias("group_id"))
+    texts = docs.select(F.col("doc_id").alias("node"), "text").where(~blank & F.col("node").isNotNull())
+    signed = materialize(_sign(texts.join(copies.select("node"), "node", "left_semi"), similarity))
+    near = connected_groups(_links(texts, materialize(_candidates(materialize(_bands(signed)))), similarity))
+    more = _links(texts, materialize(_candidates_between(signed, near, similarity)), similarity)
+    group = lambda name: near.select(F.col("node").alias(name), F.col("group").alias(f"{name}_group"))
+    joined = connected_groups(more.join(group("node"), "node", "left").join(group("leader"), "leader", "left").select(
+        F.coalesce("node_group", "node").alias("node"), F.coalesce("leader_group", "leader").alias("leader")))
+    groups = (copies.join(near, "node", "left").select("copy", F.coalesce("group", "node").alias("node"))
+              .join(joined, "node", "left").select("copy", F.coalesce("group", "node").alias("group_id")))
     given = _give_back(keyed.where("copy IS NOT NULL"), groups, "copy").select("doc_id", "group_id")
     return given.union(keyed.where("copy IS NULL").select("doc_id", F.col("doc_id").alias("group_id")))
 
