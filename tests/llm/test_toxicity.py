@@ -40,6 +40,21 @@ def test_all_of_a_long_text_is_read(model):
     assert low < 0.5 <= high and empty == none and empty < 0.5
 
 
+def test_all_of_unspaced_and_joined_texts_is_read():
+    """Invented strings of Chinese and Thai characters and joined words; '龘靐' and the like stand for toxic words."""
+    rng = random.Random(6)
+    for letters, bad, end in (("山水火木金土日月天地人口", "龘靐", "。"), ("กขคงจฉชซ", "ฬฮฬฮ", "ฯ"), ("lamiroste", "grumf", "un")):
+        def text(toxic):
+            runs = ["".join(rng.choices(letters, k=rng.randint(40, 80))) for _ in range(4)]
+            if toxic:
+                runs[2] = runs[2][:30] + bad + runs[2][30:]
+            return end.join(runs)
+        label = np.arange(400) % 2
+        texts = [text(y) for y in label]
+        model = toxicity.fit_toxicity(texts[:300], label[:300])
+        assert ((model.scores(texts[300:]) >= 0.5) == label[300:]).mean() > 0.95, bad
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(3)
     net = toxicity.Network(1)

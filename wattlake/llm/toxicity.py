@@ -9,6 +9,7 @@ trained in numpy on a bounded sample of labelled rows.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,15 +23,28 @@ from wattlake.session import read_table
 
 WINDOW, STRIDE, HIDDEN = 32, 16, 8
 N_BUCKETS = 1 << 18
+WIDTH = 24  # bytes of the longest word that is read in one piece
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff"
+                      "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]+")
 BREAKS = bytes(i if i >= 128 or chr(i).isalnum() else 32 for i in range(256))
 
 
 def words_of(text: str) -> list[bytes]:
-    """Lower-case runs of letters, digits and non-ASCII characters."""
-    return text.lower().encode("utf-8", "replace").translate(BREAKS).split()
+    """Lower-case runs of letters, digits and non-ASCII characters.
 
+    Where a script has no spaces, every three characters in a row are a word. Other
+    runs of over ``WIDTH`` bytes are cut into pieces that overlap by half."""
+    text = text.lower()
+    if not text.isascii():
+        text = UNSPACED.sub(lambda m: f" {' '.join(m[0][i:i + 3] for i in range(max(1, len(m[0]) - 1)))} ", text)
+    words = text.encode("utf-8", "replace").translate(BREAKS).split()
+    if max(map(len, words), default=0) <= WIDTH:
+        return words
+    return [w[i:i + WIDTH] for w in words for i in range(0, max(1, len(w) - WIDTH // 2), WIDTH // 2)]
 
-def _ngram_buckets(words: list[bytes], width: int = 24) -> tuple[np.ndarray, np.ndarray]:
+
+def _ngram_buckets(words: list[bytes], width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
     """Hash buckets of each word's n-grams of 4 bytes and of its beginnings of 3
     to 6 bytes, and which of them exist. Words count up to ``width`` bytes."""
     letters = np.array(words, f"S{width}").view(np.uint8).reshape(len(words), width).astype(np.uint64)
@@ -42,7 +56,7 @@ def _ngram_buckets(words: list[bytes], width: int = 24) -> tuple[np.ndarray, np.
             code = code * np.uint64(0x100000001B3) + letters[:, i]
         hashes.append(code + np.uint64(size))
         real.append(length >= size)
-    for at in range(1, width - 4):
+    for at in range(1, width - 3):
         if not (length >= at + 4).any():
             break
         code = np.zeros(len(words), np.uint64)
