@@ -20,6 +20,15 @@ def test_held_out_lines():
                 assert [f["family"] for f in model.find(text)] == [family], text
 
 
+def test_versions_are_told_apart():
+    model = fit_licences(plain_lines(400, 1))
+    gnu = "This work is licensed under the GNU {}General Public License, version {}."
+    for kind, version, family in (("", "3", "GPL-3.0"), ("", "2", "GPL-2.0"), ("", "1", None), ("Lesser ", "2.1", "LGPL-2.1"),
+                                  ("Lesser ", "3", "LGPL-3.0"), ("Affero ", "3", "AGPL-3.0")):
+        assert [f["family"] for f in model.find(gnu.format(kind, version))] == [family] * bool(family), (kind, version)
+    assert not model.find("Licensed under CC BY 2.5.")
+
+
 def test_tables(spark):
     rows = [(1, None, 0), (2, "", 0), (3, "a\nReleased under the MIT License.\nall rights reserved", 0), (None, "x", 0)]
     rows += [(10 + i, line, 0) for i, line in enumerate(plain_lines(100, 3))]

@@ -29,7 +29,12 @@ TEMPLATES = {
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "you can redistribute it "
                 "and/or modify it under the terms of the GNU General Public License as published by the Free Software "
                 "Foundation, either version 3 of the License, or any later version"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", "you can redistribute it "
+                "and/or modify it under the terms of the GNU General Public License as published by the Free Software "
+                "Foundation, either version 2 of the License, or any later version"],
+    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3."],
     "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3."],
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
                 "Licensed under the Mozilla Public License 2.0."],
     "BSD": ["Released under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or "
@@ -54,8 +59,10 @@ def ngrams(text: str, most: int = 3) -> set[str]:
 
 
 def likeness(grams: set[str], family: str) -> float:
-    """Share of the n-grams of the family's closest statement that the paragraph holds."""
-    return max(len(grams & t) / len(t) for t in map(ngrams, TEMPLATES[family]))
+    """Share of the n-grams of the family's closest statement that the paragraph holds.
+    A statement whose version or other numbers the paragraph lacks does not count."""
+    return max(len(grams & t) / len(t) if {g for g in t if g.isdigit()} <= grams else 0.0
+               for t in map(ngrams, TEMPLATES[family]))
 
 
 @dataclass
