@@ -13,6 +13,7 @@ their number, and the sum counts for both directions. All arithmetic is exact.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +24,14 @@ from pyspark.sql import functions as F
 from wattlake.llm.galloping import intersect
 from wattlake.session import materialize, read_table
 
-# Runs of ASCII letters and all characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Terms are runs of ASCII letters, in lower case, and all characters beyond ASCII.
+LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
 BLOCK = 50_000
 
+# A task holds this many counts before it sends them on. One number counts documents
+# in the bits from the 40th up and occurrences below.
+MOST_HELD, ONE_DOCUMENT, COUNT = 2_000_000, 1 << 40, (1 << 40) - 1
+
 
 def share(count, whole, div):
     """1 + floor(10**9 * count / whole), three digits at a time, so that 64 bits hold every
@@ -49,30 +53,51 @@ def difference(p, q, div):
     return div((p - q) * (p - q), p + q)
 
 
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of each group's terms, added up in the task until they are many."""
+    counts, held = {}, 0
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        for (lang, source), terms in counts.items():
+            words = [None, *terms]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([lang] * len(words)), pa.array([source] * len(words)),
+                pa.array(words, pa.binary()).cast(pa.string()),
+                pa.array([0, *(n & COUNT for n in terms.values())], pa.int64()),
+                pa.array([0, *(n >> 40 for n in terms.values())], pa.int64())],
+                ["lang", "source", "term", "count", "docs"])
+        counts.clear()
+
+    for batch in batches:
+        columns = [batch.column(name).to_pylist() for name in ("lang", "source", "text")]
+        for lang, source, text in zip(*columns):
+            terms = counts.setdefault((lang or "", source or ""), {})
+            held -= len(terms)
+            for term, n in Counter((text or "").encode().translate(LETTERS).split()).items():
+                terms[term] = terms.get(term, 0) + ONE_DOCUMENT + n
+            held += len(terms)
+            if held > MOST_HELD:
+                yield from rows()
+                held = 0
+    yield from rows()
+
+
 def term_counts(docs: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``term``, ``count`` and ``docs`` (how many documents hold it).
 
-    A group without terms has one row with a null term. Null values of ``text``, ``lang``
-    and ``source`` are empty texts; a repeated row is one more document.
+    Every group also has a row with a null term. Null values of ``text``, ``lang`` and
+    ``source`` are empty texts; a repeated row is one more document.
     """
-    text = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    terms = F.array_sort(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
-    # Sorted, a term's first occurrence is the one that differs from the one before it.
-    before = F.concat(F.array(F.lit("")), F.col("terms"))
-    flagged = F.transform(F.arrays_zip("terms", F.slice(before, F.lit(1), F.size("terms")).alias("before")),
-                          lambda t: F.struct(t["terms"].alias("term"), (t["terms"] != t["before"]).alias("first")))
-    rows = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"),
-                       terms.alias("terms")).select("lang", "source", F.explode_outer(flagged).alias("t"))
-    return rows.groupBy("lang", "source", F.col("t.term").alias("term")).agg(
-        F.count("t.term").alias("count"), F.count_if("t.first").alias("docs"))
+    rows = docs.select("lang", "source", "text").mapInArrow(
+        _count_batches, "lang string, source string, term string, count bigint, docs bigint")
+    return rows.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
 
 
 def _kept_terms(counts: DataFrame, least: int, block: int) -> DataFrame:
     """The terms each language keeps, with their count there, ``block`` and ``id`` in it."""
     kept = materialize(counts.where("term IS NOT NULL").groupBy("lang", "term").agg(
         F.sum("docs").alias("docs"), F.sum("count").alias("lang_count")).where(F.col("docs") >= least).drop("docs"))
-    blocks = kept.groupBy("lang").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    placed = kept.join(blocks, "lang").withColumn("block", F.pmod(F.xxhash64("term"), "blocks")).drop("blocks")
+    placed = kept.withColumn("block", F.pmod(F.xxhash64("term"), F.lit(kept.count() // block + 1)))
     return placed.withColumn("id", F.row_number().over(Window.partitionBy("lang", "block").orderBy("term")))
 
 
