@@ -70,14 +70,16 @@ def test_tokens_and_groups_cover_the_text(spark, paths):
 
 def test_links_of_large_groups_are_folded(monkeypatch):
     rng = np.random.default_rng(3)
-    a, b = rng.integers(0, 9, 60).astype(np.int32), rng.integers(0, 9, 80).astype(np.int32)
-    a_ends, b_ends = np.array([1, 3, 50, 51, 60]), np.array([2, 3, 60, 70, 80])
-    expected = Counter((i, j) for s, e, t, f in zip([0, *a_ends], a_ends, [0, *b_ends], b_ends)
+    a, b = rng.integers(0, 9, 60), rng.integers(0, 9, 80)
+    a_ends, b_ends, groups = np.array([1, 3, 50, 51, 60]), np.array([2, 3, 60, 70, 80]), np.array([2, 0, 3])
+    text = np.repeat([0, 1, 2], groups)
+    expected = Counter((k, i, j) for k, s, e, t, f in zip(text, [0, *a_ends], a_ends, [0, *b_ends], b_ends)
                        for i in a[s:e].tolist() for j in b[t:f].tolist())
+    aligned = alignment.Aligned(a, b, np.array([3, 0, 57]), np.array([3, 0, 77]), groups, a_ends, b_ends)
     for most in (1, 10, 1000, 1 << 22):
         monkeypatch.setattr(alignment, "LINKS_AT_ONCE", most)
-        pairs, times = alignment.group_links(a, b, a_ends, b_ends)
-        assert {(p >> 32, p & 0xFFFFFFFF): n for p, n in zip(pairs.tolist(), times.tolist())} == expected
+        pairs, times = alignment.linked_ids(aligned)
+        assert {(p >> 34, p >> 17 & 131071, p & 131071): n for p, n in zip(pairs.tolist(), times.tolist())} == expected
 
 
 def test_ids_are_those_of_the_tokenizer_file(paths):

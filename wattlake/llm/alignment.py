@@ -13,8 +13,10 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LONG_SPACE = re.compile(r"\s{1000}")
 
 # Links are listed this many at a time.
-LINKS_AT_ONCE = 1 << 22
+LINKS_AT_ONCE = 1 << 20
+
+# Ids of either vocabulary fit into this many bits.
+ID_BITS = 17
+LAST_ID = (1 << ID_BITS) - 1
 
 Encoder = Callable[[list[str]], list[list[int]]]
 
@@ -57,11 +63,15 @@ def byte_level_tokens(path: str) -> tuple[Encoder, list[bytes]]:
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte[c] for c in token): i for token, i in ids.items()}
     fast = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    own = tokenizers.Tokenizer.from_file(path)
-    own.encode_special_tokens = True
+
+    @cache
+    def own() -> tokenizers.Tokenizer:
+        tokenizer = tokenizers.Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def encode(texts: list[str]) -> list[list[int]]:
-        return [own.encode(t, add_special_tokens=False).ids if LONG_SPACE.search(t) else fast.encode_ordinary(t)
+        return [own().encode(t, add_special_tokens=False).ids if LONG_SPACE.search(t) else fast.encode_ordinary(t)
                 for t in texts]
 
     table = [b""] * (max(ids.values()) + 1)
@@ -80,50 +90,73 @@ def piece_tokens(path: str) -> tuple[Encoder, list[bytes]]:
     return lambda texts: model.encode(texts, num_threads=1), table
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pa.array(values, pa.int32()))
+@dataclass
+class Aligned:
+    """The tokens of some texts, one text after the other, and where their groups end.
+
+    ``n_a`` and ``n_b`` are the numbers of tokens of each text, ``groups`` that of its
+    groups, ``a_ends`` and ``b_ends`` the numbers of tokens up to the end of each group."""
 
+    a: np.ndarray
+    b: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+    groups: np.ndarray
+    a_ends: np.ndarray
+    b_ends: np.ndarray
 
-def _aligner(byte_path: str, piece_path: str):
-    """The function that aligns a list of texts: token ids and group ends of both sides."""
+
+def aligner(byte_path: str, piece_path: str) -> Callable[[list[str | None]], Aligned]:
+    """The function that aligns a list of texts."""
     (encode_a, bytes_a), (encode_b, bytes_b) = byte_level_tokens(byte_path), piece_tokens(piece_path)
     sizes_a, sizes_b = (np.array([len(t) for t in table], np.int64) for table in (bytes_a, bytes_b))
 
-    def align(texts: list[str | None]) -> list[pa.Array]:
+    def align(texts: list[str | None]) -> Aligned:
         spaced = [" " + t if t else "" for t in texts]
         a, b = encode_a(spaced), encode_b([t or "" for t in texts])
-        for i, text in enumerate(spaced):
-            whole = text.encode()
-            if b"".join(map(bytes_a.__getitem__, a[i])) != whole or b"".join(map(bytes_b.__getitem__, b[i])) != whole:
+        for i, text in enumerate(spaced):  # byte-level tokens always hold the text's own bytes
+            if b"".join(map(bytes_b.__getitem__, b[i])) != text.encode():
                 a[i], b[i] = [], []
         n_a, n_b = (np.array([len(ids) for ids in side], np.int64) for side in (a, b))
-        flat_a, flat_b = (np.fromiter((i for ids in side for i in ids), np.int32, n.sum()) for side, n in ((a, n_a), (b, n_b)))
+        flat_a, flat_b = (np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in ((a, n_a), (b, n_b)))
         # Joined, the texts are one: each ends where both sides end a token.
         both_a, both_b = intersect(np.cumsum(sizes_a[flat_a]), np.cumsum(sizes_b[flat_b]))
-        last_a, last_b = np.cumsum(n_a), np.cumsum(n_b)
-        text = np.searchsorted(last_a, both_a, side="right")
-        groups = np.bincount(text, minlength=len(texts))
-        return [_lists(flat_a, n_a), _lists(flat_b, n_b), _lists(both_a + 1 - (last_a - n_a)[text], groups),
-                _lists(both_b + 1 - (last_b - n_b)[text], groups)]
+        groups = np.bincount(np.searchsorted(np.cumsum(n_a), both_a, side="right"), minlength=len(texts))
+        return Aligned(flat_a, flat_b, n_a, n_b, groups, both_a + 1, both_b + 1)
 
     return align
 
 
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pa.array(values, pa.int32()))
+
+
 def align_texts(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     """``docs`` with the tokens of ``text`` by two tokenizers and the groups they form.
 
     ``a_ids`` and ``b_ids`` are the tokens of a space and the text. Group g holds those
     after the first ``a_ends[g-1]`` and ``b_ends[g-1]`` up to the first ``a_ends[g]`` and
-    ``b_ends[g]``. All four are empty for null and empty texts, and for texts that either
-    tokenizer changes. Columns with these names are replaced; repeated rows are kept.
+    ``b_ends[g]``. All four are empty for null and empty texts, and for texts that the
+    piece model changes. Columns with these names are replaced; repeated rows are kept.
     """
-    return map_texts(docs, "text", "a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>",
-                     lambda: _aligner(byte_path, piece_path))
+    def start():
+        align = aligner(byte_path, piece_path)
 
+        def rows(texts: list[str | None]) -> list[pa.Array]:
+            t = align(texts)
+            before = [np.repeat(np.cumsum(n) - n, t.groups) for n in (t.n_a, t.n_b)]
+            return [_lists(t.a, t.n_a), _lists(t.b, t.n_b), _lists(t.a_ends - before[0], t.groups),
+                    _lists(t.b_ends - before[1], t.groups)]
+        return rows
 
-def group_links(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of linked ids, as ``a << 32 | b``, and how often each is linked."""
-    n_a, n_b = np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)
+    return map_texts(docs, "text", "a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>", start)
+
+
+def linked_ids(t: Aligned) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct linked ids of each text, as ``text << 2 * ID_BITS | a << ID_BITS | b`` in
+    order, and how often each is linked."""
+    n_a, n_b = np.diff(t.a_ends, prepend=0), np.diff(t.b_ends, prepend=0)
+    text = np.repeat(np.arange(len(t.groups)), t.groups) << 2 * ID_BITS
     made = np.cumsum(n_a * n_b)
     found, times, first = [], [], 0
     while first < len(made):
@@ -131,16 +164,16 @@ def group_links(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.nda
         end = max(first + 1, int(np.searchsorted(made, before + LINKS_AT_ONCE, side="right")))
         if end == first + 1:  # a group that may be of any size: its distinct ids
             (ids_a, held_a), (ids_b, held_b) = (np.unique(ids[e[first] - n[first]:e[first]], return_counts=True)
-                                                for ids, e, n in ((a, a_ends, n_a), (b, b_ends, n_b)))
-            found.append((ids_a.astype(np.int64)[:, None] << 32 | ids_b).reshape(-1))
+                                                for ids, e, n in ((t.a, t.a_ends, n_a), (t.b, t.b_ends, n_b)))
+            found.append((text[first] | ids_a[:, None] << ID_BITS | ids_b).reshape(-1))
             times.append((held_a[:, None] * held_b).reshape(-1))
         else:
             # Each token of a faces the tokens of b in its group.
             group = np.repeat(np.arange(first, end), n_a[first:end])
-            tokens = a[a_ends[first] - n_a[first]:a_ends[end - 1]].astype(np.int64)
+            tokens = text[group] | t.a[t.a_ends[first] - n_a[first]:t.a_ends[end - 1]] << ID_BITS
             facing = n_b[group]
-            step = np.arange(facing.sum()) - np.repeat(np.cumsum(facing) - facing, facing)
-            pairs = np.repeat(tokens << 32, facing) | b[np.repeat(b_ends[group] - facing, facing) + step]
+            last = np.cumsum(facing)
+            pairs = np.repeat(tokens, facing) | t.b[np.repeat(t.b_ends[group] - last, facing) + np.arange(last[-1])]
             distinct, n = np.unique(pairs, return_counts=True)
             found.append(distinct)
             times.append(n)
@@ -151,53 +184,48 @@ def group_links(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.nda
     return distinct, np.bincount(at, np.concatenate(times)).astype(np.int64)
 
 
-class _GroupTexts:
-    """Writes groups as ``a1,a2|b1;a3|b2,b3``: the ids of each side, group after group."""
-
-    def __init__(self, most_ids: int = 1 << 17):
-        self.size = most_ids
-        self.table = [f"{i}{sign}".encode() for sign in ",|;" for i in range(most_ids)]
-
-    def __call__(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> bytes:
-        n_a, n_b = np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)
-        codes = np.empty(len(a) + len(b), np.int64)
-        last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-        last_a[a_ends - 1], last_b[b_ends - 1] = self.size, 2 * self.size
-        codes[np.arange(len(a)) + np.repeat(b_ends - n_b, n_a)] = a + last_a
-        codes[np.arange(len(b)) + np.repeat(a_ends, n_b)] = b + last_b
-        return b"".join(map(self.table.__getitem__, codes.tolist()))[:-1]
-
-
-def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sizes, digest and linked ids of aligned texts."""
-    group_text = _GroupTexts()
-    for batch in batches:
-        rows, links = [], []
-        for row in range(batch.num_rows):
-            sides = [batch.column(name)[row].values for name in ("a_ids", "b_ids", "a_ends", "b_ends")]
-            a, b, a_ends, b_ends = (s.to_numpy() for s in sides)
-            pairs, times = group_links(a, b, a_ends, b_ends)
-            links.append((pairs, times))
-            digest = hashlib.sha256(group_text(a, b, a_ends, b_ends)).hexdigest() if len(a) else ""
-            rows.append((len(a), len(b), len(a_ends), int(times.sum()), digest))
-        pairs, times = (np.concatenate([side[i] for side in links]) for i in (0, 1))
-        held = pa.StructArray.from_arrays([pa.array(pairs >> 32, pa.int32()), pa.array(pairs & 0xFFFFFFFF, pa.int32()),
-                                           pa.array(times, pa.int64())], ["a", "b", "n"])
-        ends = np.append(0, np.cumsum([len(side[0]) for side in links])).astype(np.int32)
-        counts = [pa.array([r[i] for r in rows], pa.int64()) for i in range(4)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *counts, pa.array([r[4] for r in rows]), pa.ListArray.from_arrays(ends, held)],
-            ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"])
-
-
-def linked_ids(aligned: DataFrame) -> DataFrame:
-    """``doc_id`` of every aligned text with its numbers of tokens, groups and links, the
-    digest of its groups (empty without tokens), and ``links``: each pair of ids ``a`` and
-    ``b`` that its groups link, ``n`` times."""
-    kind = aligned.schema["doc_id"].dataType.simpleString()
-    return aligned.select("doc_id", "a_ids", "b_ids", "a_ends", "b_ends").mapInArrow(
-        _digest_batches, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
-        "links array<struct<a: int, b: int, n: long>>")
+def group_digests(t: Aligned) -> list[str]:
+    """SHA-256 of each text's groups, written ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
+    n_a, n_b = np.diff(t.a_ends, prepend=0), np.diff(t.b_ends, prepend=0)
+    written = np.empty(len(t.a) + len(t.b), np.int64)
+    sign_a, sign_b = np.zeros(len(t.a), np.int64), np.zeros(len(t.b), np.int64)
+    sign_a[t.a_ends - 1], sign_b[t.b_ends - 1] = 1 << ID_BITS, 2 << ID_BITS
+    written[np.arange(len(t.a)) + np.repeat(t.b_ends - n_b, n_a)] = t.a + sign_a
+    written[np.arange(len(t.b)) + np.repeat(t.a_ends, n_b)] = t.b + sign_b
+    table, digests, first = _signed_ids(), [], 0
+    for size in (t.n_a + t.n_b).tolist():
+        text = b"".join(map(table.__getitem__, written[first:first + size].tolist()))
+        digests.append(hashlib.sha256(text[:-1]).hexdigest() if size else "")
+        first += size
+    return digests
+
+
+@cache
+def _signed_ids() -> list[bytes]:
+    """Every id with the sign that follows it: inside a side, after a side, after a group."""
+    return [f"{i}{sign}".encode() for sign in ",|;" for i in range(1 << ID_BITS)]
+
+
+def text_links(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
+    """``docs`` with the numbers of tokens, groups and links of ``text``, the digest of its
+    groups, and ``links``: each pair of ids ``a`` and ``b`` that its groups link, ``n`` times."""
+    def start():
+        align = aligner(byte_path, piece_path)
+
+        def rows(texts: list[str | None]) -> list[pa.Array]:
+            t = align(texts)
+            pairs, times = linked_ids(t)
+            held = pa.StructArray.from_arrays([
+                pa.array(pairs >> ID_BITS & LAST_ID, pa.int32()), pa.array(pairs & LAST_ID, pa.int32()),
+                pa.array(times, pa.int32())], ["a", "b", "n"])
+            ends = np.searchsorted(pairs, np.arange(len(texts) + 1) << 2 * ID_BITS)
+            made = np.diff(np.append(0, np.cumsum(times))[ends])
+            return [*(pa.array(n, pa.int64()) for n in (t.n_a, t.n_b, t.groups, made)), pa.array(group_digests(t)),
+                    pa.ListArray.from_arrays(ends.astype(np.int32), held)]
+        return rows
+
+    return map_texts(docs, "text", "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+                     "links array<struct<a: int, b: int, n: int>>", start).drop("text")
 
 
 def id_counts(linked: DataFrame) -> DataFrame:
@@ -216,15 +244,15 @@ def _written(df: DataFrame, label: str) -> DataFrame:
 
 
 def alignment_digests(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``): the columns of ``linked_ids`` but
+    """One row per row of ``docs`` (``doc_id``, ``text``): the columns of ``text_links`` but
     the links, ``n_best``, how many links are with an id that their ``a`` is linked with in
     most texts, and ``count_sum``, the sum over all links of the texts that have them.
 
     Null and empty texts, and those that a tokenizer changes, have zeros. Repeated rows
     count as texts of their own, null ids are kept, and other columns don't matter.
     """
-    aligned = align_texts(docs.select("doc_id", "text"), byte_path, piece_path)
-    linked = _written(linked_ids(aligned).withColumn("row", F.monotonically_increasing_id()), "linked-ids")
+    rows = text_links(docs.select("doc_id", "text"), byte_path, piece_path)
+    linked = _written(rows.withColumn("row", F.monotonically_increasing_id()), "linked-ids")
     counts = _written(id_counts(linked), "id-counts")
     sums = (linked.select("row", F.explode("links").alias("link")).select("row", "link.*").join(counts, ["a", "b"])
             .groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"),

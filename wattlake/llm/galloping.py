@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-STRIDES = (4096, 64, 1)
+STRIDES = (4096, 1024, 256, 64, 16, 4, 1)
 
 
 def gallop(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
