@@ -13,7 +13,7 @@ from wattlake.operators.feed import preceding_max
 from wattlake.plans import feed as P
 from wattlake.plans import tables as T
 from wattlake.schemas import FEED_FIELDS
-from wattlake.sources.pages import flatten_pages, page_parse_failures, parse_pages, record_columns
+from wattlake.sources.pages import check_pages, flatten_pages, page_parse_failures, parse_pages, record_columns
 
 PAGE_SCHEMA = "page_id bigint, dataset string, page_no int, fetched_at timestamp, body string"
 
@@ -51,6 +51,55 @@ def test_failures_are_reported(pages):
     assert sorted(r["page_id"] for r in page_parse_failures(pages).collect()) == [3, 4]
 
 
+# Made-up bodies that no column can hold as written: a number beyond 64 bits, half a
+# surrogate pair, nesting without end, a value that JSON lacks, an entry that is no object.
+BAD_BODIES = [
+    '{"results": [{"N°DPE": "B1", "_i": 99999999999999999999, "Date_établissement_DPE": "2022-01-02"}]}',
+    '{"results": [{"N°DPE": "B2 \\ud800", "_i": 1, "Date_établissement_DPE": "2019-01-02"}], "\\udfff": 1}',
+    '{"results": [{"N°DPE": ' + "[" * 50_000 + "]" * 50_000 + '}]}',
+    '{"results": [{"N°DPE": ' + "[" * 300 + "]" * 300 + '}]}',
+    '{"results": [{"N°DPE": NaN}]}',
+    '{"results": ["B6", {"N°DPE": "B7", "Date_établissement_DPE": "2023-01-02"}]}',
+]
+
+
+@pytest.fixture(scope="module")
+def bad_pages(spark):
+    rows = [(i + 1, "existing", i + 1, datetime(2024, 1, 1), b) for i, b in enumerate(BAD_BODIES)]
+    return spark.createDataFrame(rows, PAGE_SCHEMA)
+
+
+def test_no_body_ends_a_job(bad_pages):
+    got = sorted((r.page_id, r.n_dpe, r.i) for r in parse_pages(bad_pages).collect())
+    assert got == [(1, "B1", None), (2, "B2 \ufffd", 1), (6, "B7", None)]
+    problems = check_pages(bad_pages).where("problem IS NOT NULL")
+    assert sorted(r.page_id for r in problems.collect()) == [1, 2, 3, 4, 5, 6]
+    assert sorted(r.page_id for r in page_parse_failures(bad_pages).collect()) == [3, 4, 5]
+    flat = {(r.page_id, r.field): r.value for r in flatten_pages(bad_pages).collect()}
+    assert flat[(1, "_i")] == "99999999999999999999" and flat[(2, "\ufffd")] == "1"
+    assert {page for page, _ in flat} == {1, 2, 6}
+
+
+def test_the_stream_moves_on_past_bad_pages(bad_pages, spark, tmp_path):
+    from wattlake.streaming.ingest import ingest_incremental, read_ingested, read_problems
+    landed, target, checkpoint = (str(tmp_path / name) for name in ("landed", "target", "checkpoint"))
+    bad_pages.write.parquet(landed)
+    ingest_incremental(spark, landed, target, checkpoint)
+    good = spark.createDataFrame([(9, "existing", 9, datetime(2024, 2, 1), BODIES[0].replace(
+        '"extra"', '"Date_établissement_DPE": "2021-05-06", "extra"'))], PAGE_SCHEMA)
+    good.write.mode("append").parquet(landed)
+    ingest_incremental(spark, landed, target, checkpoint)
+    assert sorted(r.n_dpe for r in read_ingested(spark, target).collect()) == ["A1", "B1", "B7"]
+    assert sorted(r.page_id for r in read_problems(spark, target).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_later_fetch_wins_even_with_the_same_body(spark, tmp_path):
+    body = BODIES[1]
+    rows = [(n, "existing", 2, datetime(2024, 1, day), body) for n, day in ((1, 1), (2, 5), (3, 3))]
+    merged = P.upsert_into(spark, str(tmp_path / "certs"), P.feed_records(spark.createDataFrame(rows, PAGE_SCHEMA)))
+    assert [(r.n_dpe, r.page_id) for r in merged.collect()] == [("A1", 2)]
+
+
 def test_flatten(pages):
     rows = {(r["page_id"], r["record_index"], r["field"]): r["value"]
             for r in flatten_pages(pages).collect()}

@@ -53,14 +53,6 @@ def feed_completeness(pages: DataFrame) -> DataFrame:
                 (~F.coalesce(F.col("_ended"), F.lit(False))).alias("unended")))
 
 
-def distinct_fetches(pages: DataFrame) -> DataFrame:
-    """Drop re-fetches of a page with the same dataset, number and body,
-    keeping the earliest fetch (then the lowest page id)."""
-    first = F.min_by(F.struct("fetched_at", "page_id"), F.struct("fetched_at", "page_id"))
-    return (pages.groupBy("dataset", "page_no", "body").agg(first.alias("_f"))
-            .select("dataset", "page_no", "body", "_f.fetched_at", "_f.page_id"))
-
-
 def merge_latest(base: DataFrame, updates: DataFrame, key: str, columns: Sequence[str],
                  update_order: Sequence[Column], base_order: Sequence[Column] | None = None
                  ) -> DataFrame:

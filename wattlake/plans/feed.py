@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from wattlake.operators.feed import distinct_fetches, feed_completeness, merge_latest
+from wattlake.operators.feed import feed_completeness, merge_latest
 from wattlake.plans import tables as T
 from wattlake.session import materialize, path_exists, scratch_path
 from wattlake.sources.pages import (
+    check_pages,
     flatten_pages,
     page_parse_failures,
     parse_pages,
@@ -26,12 +27,10 @@ RECORD_COLUMNS = record_columns()
 
 def parse_certificate_pages(spark: SparkSession, root: str) -> DataFrame:
     """One row per certificate record of every page that parses, with its page."""
-    pages = T.feed_pages(spark, root)
-    failures = page_parse_failures(pages).count()
-    if failures:
-        log.warning("%d feed pages do not parse and are skipped", failures)
-    records = parse_pages(pages)
-    return records.select(*RECORD_COLUMNS, "dataset", "page_no", "page_id")
+    checked = materialize(check_pages(T.feed_pages(spark, root)))
+    for row in checked.where("problem IS NOT NULL").groupBy("problem").count().orderBy("problem").collect():
+        log.warning("%d times in the feed pages: %s", row["count"], row["problem"])
+    return checked.where("record_pos IS NOT NULL").select(*RECORD_COLUMNS, "dataset", "page_no", "page_id")
 
 
 def feed_parse_failures(spark: SparkSession, root: str) -> DataFrame:
@@ -58,8 +57,8 @@ def feed_completeness_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_records(pages: DataFrame) -> DataFrame:
-    """Records of distinct page fetches with their fetch time, page id and position."""
-    return parse_pages(distinct_fetches(pages))
+    """Records of all page fetches with their fetch time, page id and position."""
+    return parse_pages(pages)
 
 
 KEY_BUCKETS = 16
