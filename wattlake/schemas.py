@@ -140,5 +140,13 @@ CERTIFICATE_DATE_COLUMNS = (
     "date_fin_validite_dpe",
 )
 
+# Columns that the certificate tables hold beside the declared certificate fields.
+UNDECLARED_CERTIFICATE_COLUMNS = (
+    "type_installation_ecs_general", "type_installation_chauffage",
+    "type_energie_principale_chauffage", "zone_climatique", "indicateur_confort_ete",
+    "qualite_isolation_plancher_haut_comble_amenage", "besoin_refroidissement",
+    "besoin_ecs", "categorie_enr",
+)
+
 # Prefixes of certificate columns that must hold numbers.
 CERTIFICATE_NUMBER_PREFIXES = ("conso_", "cout_", "emission_ges_", "surface_habitable_")
