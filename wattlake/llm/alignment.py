@@ -254,7 +254,7 @@ def alignment_digests(docs: DataFrame, byte_path: str, piece_path: str) -> DataF
     rows = text_links(docs.select("doc_id", "text"), byte_path, piece_path)
     linked = _written(rows.withColumn("row", F.monotonically_increasing_id()), "linked-ids")
     counts = _written(id_counts(linked), "id-counts")
-    sums = (linked.select("row", F.explode("links").alias("link")).select("row", "link.*").join(counts, ["a", "b"])
+    sums = (linked.select("row", F.explode("links").alias("link")).select("row", "link.*").join(counts.hint("merge"), ["a", "b"])
             .groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"),
                                 F.sum(F.col("n") * F.col("docs")).alias("count_sum")))
     return linked.join(sums, "row", "left").na.fill(0, ["n_best", "count_sum"]).select(
