@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.text import address_key
+from wattlake.functions.text import address_key, compose_address, fold_text
 from wattlake.schemas import CONSUMPTION_KEY_PARTS, REGISTRY_KEY_PARTS, STAGED_YEARS
 
 
@@ -80,6 +80,53 @@ def unmatched_consumption(consumption: DataFrame, registry: DataFrame,
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def recover_addresses(consumption: DataFrame, registry: DataFrame,
+                      years: Iterable[int] = STAGED_YEARS) -> DataFrame:
+    """Registry addresses for the consumption addresses that the exact match loses.
+
+    An address without an exact match is looked up in its commune by its folded text,
+    whatever the accents, punctuation and commune name. Each candidate gives a row with
+    its ``id`` and the address's number of consumption ``rows``. Only distinct unmatched
+    addresses are folded on the consumption side.
+    """
+    address = list(CONSUMPTION_KEY_PARTS)
+    counted = (consumption.filter(F.col("annee").isin(list(years))).groupBy(*address)
+               .agg(F.count(F.lit(1)).alias("rows")))
+    keys = registry_keys(registry).select("adresse_normalisee_insee")
+    left = consumption_key(counted)
+    missing = left.join(keys, left["adresse_brute"] == keys["adresse_normalisee_insee"], "left_anti")
+    wanted = missing.where("adresse IS NOT NULL").select(*address, "rows", fold_text("adresse").alias("folded"))
+    points = registry.select("id", "code_insee", fold_text(compose_address("numero", "nom_voie")).alias("street"))
+    return (wanted.where("folded != ''")
+            .join(points, (F.col("code_commune") == F.col("code_insee")) & (F.col("folded") == F.col("street")))
+            .select(*address, "id", "rows"))
+
+
+def longest_matches(missing: DataFrame, registry: DataFrame, key: list[str]) -> DataFrame:
+    """For each row of ``missing``, the registry address that its ``adresse_brute`` begins with.
+
+    Within the postal code, the longest folded registry text that is the row's whole
+    text or its beginning up to a space counts. ``candidates`` is the number of registry
+    rows with that text, ``identifiant_ban`` the id if there is one alone. Every beginning
+    of a text is looked up by equality, so the join needs no comparison of ranges.
+    """
+    points = (registry.select("id", F.col("code_postal").alias("postal"),
+                              fold_text(compose_address("numero", "rep", "nom_voie")).alias("street"))
+              .where("street != ''").groupBy("postal", "street")
+              .agg(F.count(F.lit(1)).alias("candidates"), F.min("id").alias("id")))
+    # No registry text has more words, so longer beginnings need not be looked up.
+    longest = points.agg(F.max(F.size(F.split("street", " ")))).first()[0] or 0
+    words = missing.select(*key, F.col("code_postal_brut").alias("postal"),
+                           F.split(fold_text("adresse_brute"), " ", longest + 1).alias("words"))
+    begins = F.transform(F.sequence(F.lit(1), F.least(F.size("words"), F.lit(max(longest, 1)))),
+                         lambda n: F.struct(n.alias("length"), F.array_join(F.slice("words", 1, n), " ").alias("street")))
+    found = (words.where("words IS NOT NULL").select(*key, "postal", F.explode(begins).alias("begin"))
+             .select(*key, "postal", "begin.*").join(points, ["postal", "street"]))
+    best = found.groupBy(*key).agg(F.max(F.struct("length", "candidates", "id")).alias("best"))
+    return best.select(*key, F.when(F.col("best.candidates") == 1, F.col("best.id")).alias("identifiant_ban"),
+                       "best.candidates")
+
+
 def match_rate_by_commune(consumption: DataFrame, registry: DataFrame,
                           years: Iterable[int] = STAGED_YEARS) -> DataFrame:
     """Share of consumption rows per year and commune whose key finds a registry point."""

@@ -24,12 +24,14 @@ from wattlake.functions.energy import (
     tariff_cost,
 )
 from wattlake.functions.numbers import coerce_numeric, safe_divide
+from wattlake.operators.addresses import consumption_key, registry_keys
 from wattlake.operators.quantiles import exact_median, exact_quantiles
 from wattlake.schemas import (
     CLASS_TARGET_KWH_M2,
     GAP_BAND_KWH,
     PER_SITE_MWH,
     REPORT_DESCRIPTORS,
+    STAGED_YEARS,
     TARIFFS_EUR_KWH,
 )
 
@@ -263,3 +265,32 @@ def renovation_potential(scenarios: DataFrame, target: str = "C", tariff: str =
     return addresses.groupBy("annee", area).agg(
         F.count(F.lit(1)).alias("addresses"), F.sum("moves").alias("addresses_to_renovate"),
         F.sum("delta_kwh").alias("delta_kwh"), F.sum("cost_eur").alias("cost_eur"))
+
+
+def report_coverage(consumption: DataFrame, registry: DataFrame, certificates: DataFrame,
+                    years=STAGED_YEARS) -> DataFrame:
+    """Per year and step of the address report, the consumption rows that get that far.
+
+    Rows of one year, address and metered value get equally far, so they are folded
+    before the joins and count as often as they occur, however many partners they have.
+    """
+    key = ["annee", "adresse_brute", "metered_kwh"]
+    rows = (consumption_key(consumption.filter(F.col("annee").isin(list(years))))
+            .withColumn("metered_kwh", metered_kwh(PER_SITE_MWH)).groupBy(*key).agg(F.count(F.lit(1)).alias("rows")))
+    certified = certificates.where("identifiant_ban IS NOT NULL").select("identifiant_ban", "adresse_ban", estimated_kwh(
+        coerce_numeric("conso_5_usages_par_m2_e_primaire"), coerce_numeric("surface_habitable_logement")).alias("estimated"))
+    pairs = (rows.join(registry_keys(registry), F.col("adresse_brute") == F.col("adresse_normalisee_insee"), "left")
+             .join(certified, F.col("id") == F.col("identifiant_ban"), "left")
+             .withColumn("gap", F.col("metered_kwh") - F.col("estimated")))
+    steps = {
+        "published": F.lit(True),
+        "matched": F.col("id").isNotNull(),
+        "certified": F.col("identifiant_ban").isNotNull(),
+        "comparable": F.col("gap").isNotNull(),
+        "reported": F.col("gap").between(*GAP_BAND_KWH) & F.col("adresse_ban").isNotNull(),
+    }
+    reached = pairs.groupBy(*key, "rows").agg(*[F.bool_or(held).alias(step) for step, held in steps.items()])
+    counts = reached.groupBy("annee").agg(*[F.sum(F.when(F.col(s), F.col("rows")).otherwise(0)).alias(s) for s in steps])
+    each = F.explode(F.array(*[F.struct(F.lit(s).alias("step"), F.col(s).alias("rows")) for s in steps])).alias("s")
+    return counts.select("annee", "published", each).select(
+        "annee", "s.step", "s.rows", (100 * F.col("s.rows") / F.col("published")).alias("share_pct"))

@@ -4,16 +4,18 @@ data-quality profiles."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattlake.functions import category_text, coerce_numeric, energy_class, year_of
 from wattlake.operators import profiling
+from wattlake.operators.addresses import longest_matches
 from wattlake.operators.features import encode_ordinal as apply_encoder
 from wattlake.operators.features import fit_ordinal_encoder
 from wattlake.operators.tables import align_features as align
 from wattlake.operators.tables import project_columns
 from wattlake.plans import tables as T
-from wattlake.plans.energy_reports import _class_sql, _num_sql
-from wattlake.schemas import DASHBOARD_CATEGORIES
+from wattlake.plans.energy_reports import FOLD_SQL, _class_sql, _num_sql
+from wattlake.schemas import DASHBOARD_CATEGORIES, STAGED_YEARS
 
 
 def certificate_year(spark: SparkSession, root: str) -> DataFrame:
@@ -32,6 +34,52 @@ SELECT n_dpe, i, date_etablissement_dpe,
 FROM dpe_existing"""
 
 
+def _both_tables(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Columns of all certificates, with the ``dataset`` they belong to."""
+    tables = {"existing": T.existing_certificates(spark, root), "new_build": T.new_build_certificates(spark, root)}
+    first, second = (t.select(F.lit(name).alias("dataset"), *columns) for name, t in tables.items())
+    return first.unionByName(second)
+
+
+def certificate_year_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Certificates per dataset and year, and whether the ingested tables hold the year."""
+    years = _both_tables(spark, root, year_of("date_etablissement_dpe").cast("int").alias("annee"))
+    held = F.coalesce(F.col("annee").isin(list(STAGED_YEARS)), F.lit(False))
+    return years.groupBy("dataset", "annee").agg(F.count(F.lit(1)).alias("rows")).withColumn("ingested", held)
+
+
+CERTIFICATE_YEAR_DISTRIBUTION_SQL = f"""
+WITH y AS (SELECT 'existing' AS dataset, certificate_year AS annee FROM ({CERTIFICATE_YEAR_SQL})
+  UNION ALL SELECT 'new_build', certificate_year FROM ({CERTIFICATE_YEAR_SQL.replace("dpe_existing", "dpe_new_build")}))
+SELECT dataset, annee, count(*) AS rows, coalesce(annee IN (2021, 2022, 2023), false) AS ingested
+FROM y GROUP BY dataset, annee"""
+
+
+def geocode_certificates(spark: SparkSession, root: str) -> DataFrame:
+    """Registry addresses for certificates that were never geocoded."""
+    missing = (_both_tables(spark, root, "i", "n_dpe", "identifiant_ban", "code_postal_brut", "adresse_brute")
+               .where("identifiant_ban IS NULL").dropDuplicates(["dataset", "i"]))
+    found = longest_matches(missing, T.registry(spark, root), ["dataset", "i"])
+    return missing.select("dataset", "i", "n_dpe").join(found, ["dataset", "i"], "left").select(
+        "dataset", "i", "n_dpe", "identifiant_ban", F.coalesce("candidates", F.lit(0)).alias("candidates"))
+
+
+_REGISTRY_FOLD_SQL = FOLD_SQL.format("concat_ws(' ', numero, rep, nom_voie)")
+GEOCODE_CERTIFICATES_SQL = f"""
+WITH c AS (
+  SELECT dataset, i, any_value(n_dpe) AS n_dpe, any_value(code_postal_brut) AS p,
+    {FOLD_SQL.format("any_value(adresse_brute)")} AS f
+  FROM (SELECT 'existing' AS dataset, i, n_dpe, identifiant_ban, code_postal_brut, adresse_brute FROM dpe_existing
+        UNION ALL SELECT 'new_build', i, n_dpe, identifiant_ban, code_postal_brut, adresse_brute FROM dpe_new_build)
+  WHERE identifiant_ban IS NULL GROUP BY dataset, i),
+r AS (SELECT code_postal AS p, {_REGISTRY_FOLD_SQL} AS f, count(*) AS n, min(id) AS id
+  FROM address_registry GROUP BY ALL),
+m AS (SELECT c.dataset, c.i, arg_max(r.n, length(r.f)) AS n, arg_max(r.id, length(r.f)) AS id
+  FROM c JOIN r ON r.p = c.p AND r.f != '' AND (c.f = r.f OR starts_with(c.f, r.f || ' ')) GROUP BY ALL)
+SELECT c.dataset, c.i, c.n_dpe, CASE WHEN m.n = 1 THEN m.id END AS identifiant_ban, coalesce(m.n, 0) AS candidates
+FROM c LEFT JOIN m USING (dataset, i)"""
+
+
 def coerce_numeric_measures(spark: SparkSession, root: str) -> DataFrame:
     """The certificate's text measures as numbers; junk becomes missing."""
     d = T.existing_certificates(spark, root)

@@ -8,18 +8,27 @@ lazy DataFrame. The SQL constants state the same results over the raw tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattlake.operators import energy as ops
 from wattlake.operators.addresses import distinct_matched_addresses as distinct_matched
 from wattlake.operators.tables import numeric_columns
 from wattlake.plans import tables as T
-from wattlake.schemas import CONSUMPTION_MEASURES, PER_SITE_MWH
+from wattlake.schemas import CONSUMPTION_COLUMNS, CONSUMPTION_MEASURES, PER_SITE_MWH
+from wattlake.session import scratch_path
+from wattlake.sources.files import read_csv_with_schema
+from wattlake.sources.sinks import write_csv
 
 # --- SQL building blocks over the raw tables --------------------------------
 
 NORM_SQL = "lower(regexp_replace({}, '[\\t\\n\\x0B\\f\\r ]+', ' ', 'g'))"
 
 
+# The letters and digits of a text, without accents, case or punctuation.
+FOLD_SQL = "trim(regexp_replace(lower(strip_accents({})), '[^\\pL\\p{{Nd}}]+', ' ', 'g'))"
+
+
 def _num_sql(expr: str) -> str:
     return (f"(CASE WHEN regexp_matches({expr}, '^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *$') "
             f"THEN CAST(trim({expr}) AS DOUBLE) END)")
@@ -62,6 +71,33 @@ measured AS (
     FROM analysis) x
 )"""
 
+# --- the report's input ------------------------------------------------------
+
+
+def write_analysis_table(spark: SparkSession, root: str, target: str) -> StructType:
+    """Write the report's input as headed ',' CSV: every consumption row that finds a
+    registry address, with each certificate of that address. Returns its schema.
+
+    Columns are those of both tables; ``id`` is the registry address, and the
+    certificate's own is ``certificate_id``."""
+    staged = T.staged_consumption(spark, root).select(*CONSUMPTION_COLUMNS, "id")
+    certificates = T.existing_certificates(spark, root).withColumnRenamed("id", "certificate_id")
+    table = staged.join(certificates, F.col("id") == F.col("identifiant_ban"))
+    write_csv(table, target, sep=",")
+    return table.schema
+
+
+def build_analysis_table(spark: SparkSession, root: str) -> DataFrame:
+    """The report's input, written as CSV and read back."""
+    target = scratch_path(spark, "analysis-table")
+    return read_csv_with_schema(spark, target, write_analysis_table(spark, root, target), sep=",")
+
+
+BUILD_ANALYSIS_TABLE_SQL = "WITH " + STAGED_SQL + """
+SELECT s.* EXCLUDE (adresse_brute, adresse_brute_, adresse_normalisee_insee), d.* RENAME (id AS certificate_id)
+FROM staged s JOIN dpe_existing d ON s.id = d.identifiant_ban"""
+
+
 # --- queries -----------------------------------------------------------------
 
 
@@ -271,3 +307,29 @@ SELECT c.annee, c.code_insee_ban, c.addresses, coalesce(m.n, 0)::BIGINT AS addre
 FROM (SELECT annee, code_insee_ban, count(*) AS addresses FROM rep
       GROUP BY annee, code_insee_ban) c
 LEFT JOIN moves m ON m.annee = c.annee AND m.code_insee_ban IS NOT DISTINCT FROM c.code_insee_ban"""
+
+
+def report_coverage_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per year, how much published consumption is left after each step of the report."""
+    return ops.report_coverage(T.consumption(spark, root), T.registry(spark, root),
+                               T.existing_certificates(spark, root))
+
+
+REPORT_COVERAGE_BY_YEAR_SQL = f"""
+WITH c AS (
+  SELECT row_number() OVER () AS n, annee, 1000 * CASE WHEN NOT isnan({PER_SITE_MWH}) THEN {PER_SITE_MWH} END AS kwh,
+    {NORM_SQL.format("concat_ws(' ', adresse, code_commune, nom_commune)")} AS k
+  FROM meter_consumption WHERE annee IN (2021, 2022, 2023)),
+p AS (
+  SELECT c.n, c.annee, r.id, d.identifiant_ban, d.adresse_ban,
+    c.kwh - {_num_sql("d.conso_5_usages_par_m2_e_primaire")} * {_num_sql("d.surface_habitable_logement")} AS gap
+  FROM c LEFT JOIN address_registry r
+    ON c.k = {NORM_SQL.format("concat_ws(' ', r.numero, r.nom_voie, r.code_insee, r.nom_commune)")}
+  LEFT JOIN dpe_existing d ON d.identifiant_ban = r.id),
+f AS (SELECT n, annee, true AS published, bool_or(id IS NOT NULL) AS matched,
+    bool_or(identifiant_ban IS NOT NULL) AS certified, bool_or(gap IS NOT NULL) AS comparable,
+    coalesce(bool_or(gap BETWEEN -800 AND 1000 AND adresse_ban IS NOT NULL), false) AS reported FROM p GROUP BY ALL),
+s AS (UNPIVOT f ON published, matched, certified, comparable, reported INTO NAME step VALUE held)
+SELECT annee, step, count(*) FILTER (held) AS rows,
+  100.0 * count(*) FILTER (held) / count(*) AS share_pct
+FROM s GROUP BY annee, step"""

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.numbers import coerce_numeric
+from wattlake.functions.energy import metered_kwh
+from wattlake.functions.numbers import coerce_numeric, nan_to_null
 from wattlake.operators import prediction as P
 from wattlake.operators.energy import address_report
 from wattlake.operators.features import fit_ordinal_encoder, read_ordinal_encoder
@@ -51,6 +52,26 @@ def address_energy_report_predicted(spark: SparkSession, root: str) -> DataFrame
     return address_report(scored, extra_first=("predicted_kwh",))
 
 
+def label_errors(scored: DataFrame) -> DataFrame:
+    """Per certified label, how far predictions are from metered use."""
+    error = F.col("predicted_kwh") - F.col("metered_kwh")
+    return scored.groupBy("etiquette_dpe").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("metered_kwh").alias("mean_metered_kwh"),
+        F.avg(error).alias("mean_error_kwh"), F.avg(F.abs(error)).alias("mae_kwh"),
+        F.sqrt(F.avg(error * error)).alias("rmse_kwh"))
+
+
+def evaluate_consumption_model(spark: SparkSession, root: str, fitted=(2021, 2022), tested: int = 2023) -> DataFrame:
+    """The errors of a model fitted on earlier years, on a year it has not seen.
+
+    Coefficients, feature means and deviations all come from the ``fitted`` years."""
+    rows = T.analysis_table(spark, root).select(
+        "annee", "etiquette_dpe", *MODEL_FEATURES, nan_to_null(F.col(PER_SITE_MWH)).alias(PER_SITE_MWH))
+    model = P.fit_consumption_model(rows.where(F.col("annee").isin(list(fitted))), MODEL_FEATURES, PER_SITE_MWH)
+    unseen = rows.where((F.col("annee") == tested) & F.col(PER_SITE_MWH).isNotNull())
+    return label_errors(P.predict(model, unseen.withColumn("metered_kwh", metered_kwh(PER_SITE_MWH))))
+
+
 # --- dashboard artefacts ----------------------------------------------------------------
 
 
