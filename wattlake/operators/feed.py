@@ -75,3 +75,28 @@ def merge_latest(base: DataFrame, updates: DataFrame, key: str, columns: Sequenc
     merged = (both.filter(F.col(key).isNotNull()).groupBy(key)
               .agg(F.max_by(rec, rank).alias("_r")))
     return merged.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
+
+
+def version_history(base: DataFrame, updates: DataFrame, unversioned: Sequence[str], key: str = "n_dpe",
+                    line: str = "i") -> DataFrame:
+    """Every version of each ``key``, with ``version``, ``valid_from``, ``valid_to`` and ``is_current``.
+
+    A key's ``base`` rows come first, in the order of ``line`` (rows equal in it are
+    copies), then its ``updates`` by fetch, page and position. A row opens a version if
+    it differs from the row before it in any column but those in ``unversioned``. The
+    first version has no ``valid_from`` where it comes from ``base``. Rows without a key
+    are dropped.
+    """
+    columns = base.columns
+    order = ["fetched_at", "page_id", "record_pos"]
+    first = base.dropDuplicates([line]).select(
+        *columns, F.lit(None).cast("timestamp").alias("fetched_at"), F.col(line).alias("page_id"), F.lit(0).alias("record_pos"))
+    both = first.withColumn("_feed", F.lit(0)).unionByName(updates.select(*columns, *order).withColumn("_feed", F.lit(1)))
+    in_order = Window.partitionBy(key).orderBy("_feed", *order)
+    state = F.struct(*[c for c in columns if c not in unversioned])
+    opened = (both.where(F.col(key).isNotNull()).withColumn("_state", state)
+              .withColumn("_opens", ~F.col("_state").eqNullSafe(F.lag("_state").over(in_order))).where("_opens"))
+    return opened.select(
+        key, F.row_number().over(in_order).alias("version"), F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_order).alias("valid_to"), F.lead(key).over(in_order).isNull().alias("is_current"),
+        *[c for c in columns if c != key])

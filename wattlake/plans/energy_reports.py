@@ -13,9 +13,16 @@ from pyspark.sql.types import StructType
 
 from wattlake.operators import energy as ops
 from wattlake.operators.addresses import distinct_matched_addresses as distinct_matched
-from wattlake.operators.tables import numeric_columns
+from wattlake.operators.tables import named_and_others, numeric_columns
 from wattlake.plans import tables as T
-from wattlake.schemas import CONSUMPTION_COLUMNS, CONSUMPTION_MEASURES, PER_SITE_MWH
+from wattlake.schemas import (
+    CERTIFICATE_OVERVIEW,
+    CONSUMPTION_COLUMNS,
+    CONSUMPTION_MEASURES,
+    NOT_IN_REPORT_OVERVIEW,
+    PER_SITE_MWH,
+    UNDECLARED_CERTIFICATE_COLUMNS,
+)
 from wattlake.session import scratch_path
 from wattlake.sources.files import read_csv_with_schema
 from wattlake.sources.sinks import write_csv
@@ -87,13 +94,21 @@ def write_analysis_table(spark: SparkSession, root: str, target: str) -> StructT
     return table.schema
 
 
-def build_analysis_table(spark: SparkSession, root: str) -> DataFrame:
+def stored_analysis_table(spark: SparkSession, root: str) -> DataFrame:
     """The report's input, written as CSV and read back."""
     target = scratch_path(spark, "analysis-table")
     return read_csv_with_schema(spark, target, write_analysis_table(spark, root, target), sep=",")
 
 
-BUILD_ANALYSIS_TABLE_SQL = "WITH " + STAGED_SQL + """
+def build_analysis_table(spark: SparkSession, root: str) -> DataFrame:
+    """The report's input with its main columns by name and the rest as one array."""
+    certificate = [c for c in CERTIFICATE_OVERVIEW if c not in NOT_IN_REPORT_OVERVIEW]
+    added = [c for c in UNDECLARED_CERTIFICATE_COLUMNS if c != "categorie_enr"]
+    return named_and_others(stored_analysis_table(spark, root),
+                            [*CONSUMPTION_COLUMNS, "id", *certificate, "certificate_id", *added])
+
+
+STORED_ANALYSIS_TABLE_SQL = "WITH " + STAGED_SQL + """
 SELECT s.* EXCLUDE (adresse_brute, adresse_brute_, adresse_normalisee_insee), d.* RENAME (id AS certificate_id)
 FROM staged s JOIN dpe_existing d ON s.id = d.identifiant_ban"""
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from wattlake.operators.feed import feed_completeness, merge_latest
+from wattlake.operators.feed import feed_completeness, merge_latest, version_history
 from wattlake.plans import tables as T
+from wattlake.schemas import FEED_FIELDS
 from wattlake.session import materialize, path_exists, scratch_path
 from wattlake.sources.pages import (
     check_pages,
@@ -164,6 +165,30 @@ def upsert_certificates_from_feed(spark: SparkSession, root: str,
     return upsert_into(spark, target, feed_records(pages))
 
 
+def certificate_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each certificate, with the time in which it was the current one."""
+    return version_history(T.existing_certificates(spark, root).select(*RECORD_COLUMNS),
+                           parse_pages(T.feed_pages(spark, root)), ["i", "id"])
+
+
+CERTIFICATE_VERSION_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT page_id, fetched_at, unnest(json_extract(doc, '$.results[*]')) AS r, generate_subscripts(json_extract(doc, '$.results[*]'), 1) AS pos
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END::JSON AS doc FROM dpe_feed_pages) WHERE json_type(doc) = 'OBJECT'),
+e AS (
+  SELECT 0 AS feed, NULL::TIMESTAMP AS t, i AS a, 0 AS b, {", ".join(RECORD_COLUMNS)}
+  FROM (SELECT DISTINCT ON (i) * FROM dpe_existing)
+  UNION ALL SELECT 1, fetched_at::TIMESTAMP, page_id, pos, {", ".join(
+      f"""(r ->> '$."{f}"'){"::BIGINT" if f == "_i" else ""}""" for f in FEED_FIELDS)} FROM r),
+o AS (
+  SELECT *, row({", ".join(c for c in RECORD_COLUMNS if c not in ("i", "id"))}) AS v FROM e WHERE n_dpe IS NOT NULL),
+c AS (SELECT *, lag(v) OVER w IS DISTINCT FROM v OR row_number() OVER w = 1 AS opens FROM o
+  WINDOW w AS (PARTITION BY n_dpe ORDER BY feed, t, a, b))
+SELECT {", ".join(RECORD_COLUMNS)}, row_number() OVER w AS version, t AS valid_from, lead(t) OVER w AS valid_to,
+  lead(n_dpe) OVER w IS NULL AS is_current
+FROM c WHERE opens WINDOW w AS (PARTITION BY n_dpe ORDER BY feed, t, a, b)"""
+
+
 FEED_COMPLETENESS_SQL = """
 WITH j AS (
   SELECT dataset, page_no, fetched_at,

@@ -140,6 +140,25 @@ CERTIFICATE_DATE_COLUMNS = (
     "date_fin_validite_dpe",
 )
 
+# Certificate columns that overviews of the wide certificate tables name one by one.
+CERTIFICATE_OVERVIEW = (
+    "n_dpe", "type_energie_n_1", "nom_commune_ban", "date_reception_dpe", "cout_total_5_usages",
+    "emission_ges_5_usages", "code_postal_ban", "date_fin_validite_dpe", "type_batiment",
+    "conso_5_usages_par_m2_e_primaire", "ubat_w_m2_k", "cout_chauffage", "emission_ges_5_usages_par_m2",
+    "adresse_ban", "version_dpe", "surface_habitable_immeuble", "date_etablissement_dpe",
+    "qualite_isolation_enveloppe", "adresse_brute", "qualite_isolation_menuiseries",
+    "qualite_isolation_murs", "etiquette_ges", "modele_dpe", "etiquette_dpe", "nom_commune_brut",
+    "conso_5_usages_e_finale", "i", "qualite_isolation_plancher_bas", "conso_5_usages_m2_e_finale",
+    "hauteur_sous_plafond", "identifiant_ban", "surface_habitable_logement", "code_insee_ban",
+    "score_ban", "conso_5_usages_e_primaire", "id",
+)
+
+# Of these, the ones that an overview of the report's input leaves to the others.
+NOT_IN_REPORT_OVERVIEW = (
+    "date_fin_validite_dpe", "cout_chauffage", "version_dpe", "surface_habitable_immeuble",
+    "nom_commune_brut", "score_ban", "id",
+)
+
 # Columns that the certificate tables hold beside the declared certificate fields.
 UNDECLARED_CERTIFICATE_COLUMNS = (
     "type_installation_ecs_general", "type_installation_chauffage",
