@@ -158,7 +158,7 @@ def test_overwrite_replaces_whole_table_even_with_dynamic_default(spark, rows, t
 
 
 def test_line_breaks_and_years_without_rows(spark, tmp_path):
-    from wattlake.plans.staging import union_staged_years
+    from wattlake.plans.staging import read_year_datasets
     from wattlake.sources.files import read_csv_text
     from wattlake.sources.sinks import write_csv_by_year
     root = str(tmp_path / "by_year")
@@ -166,8 +166,8 @@ def test_line_breaks_and_years_without_rows(spark, tmp_path):
     assert write_csv_by_year(rows, root, (2021, 2022, 2023)) == {2021: 1, 2022: 2, 2023: 0}
     assert {r.adresse for r in read_csv_text(spark, root).collect()} == {"a\nb", "c\r\nd", "e\rf"}
     write_csv_by_year(rows.where("annee = 2021"), root, (2021, 2022, 2023))
-    got = union_staged_years(spark, root, rows.schema).collect()
+    got = read_year_datasets(spark, root, rows.schema).collect()
     assert [tuple(r) for r in got] == [("a\nb", 2021)]
     empty = str(tmp_path / "none")
     write_csv_by_year(rows.where("annee = 1990"), empty, (2021, 2022))
-    assert union_staged_years(spark, empty, rows.schema).count() == 0
+    assert read_year_datasets(spark, empty, rows.schema).count() == 0

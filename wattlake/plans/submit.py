@@ -13,6 +13,7 @@ import json
 import logging
 import sys
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -57,6 +58,23 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--target", required=True, help="certificate table partitioned by key bucket")
     s.add_argument("--buckets", type=int, default=16,
                    help="key buckets of a new table (an existing table keeps its own)")
+    s = sub.add_parser("ingest-certificates", help="landed JSON records -> certificate table by year")
+    s.add_argument("--source", required=True)
+    s.add_argument("--target", required=True)
+    s.add_argument("--schema-from", required=True, help="Parquet certificate table giving the fields")
+    s.add_argument("--mode", default="append", choices=["overwrite", "append"])
+    s = sub.add_parser("load-certificates", help="certificate table -> warehouse table over JDBC")
+    s.add_argument("--source", required=True)
+    s.add_argument("--schema-from", required=True, help="Parquet certificate table giving the fields")
+    s.add_argument("--url", required=True)
+    s.add_argument("--table", required=True)
+    s.add_argument("--mode", required=True, choices=["overwrite", "append"])
+    s.add_argument("--properties", default="{}", help="JSON object of JDBC properties")
+    s = sub.add_parser("land-lots", help="feed pages -> numbered lots of certificate records")
+    s.add_argument("--pages", required=True, help="Parquet table of landed pages")
+    s.add_argument("--target", required=True)
+    s.add_argument("--dataset", help="with --lot: replace this lot only")
+    s.add_argument("--lot", type=int)
     s = sub.add_parser("segment", help="cluster new-build certificates with the best k")
     s.add_argument("--tables", required=True)
     s.add_argument("--target", required=True)
@@ -67,13 +85,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv=None) -> int:
-    from wattlake.plans import energy_reports, feed, segmentation, staging
+    from wattlake.plans import certificate_ingest, energy_reports, feed, segmentation, staging
     from wattlake.schemas import CONSUMPTION_COLUMNS
     from wattlake.session import build_session
     from wattlake.streaming.ingest import ingest_incremental, ingest_page_files_incremental
 
     logging.basicConfig(level=logging.INFO)
     args = _parser().parse_args(argv)
+    own = SparkSession.getActiveSession() is None
     spark = build_session(f"wattlake-{args.job}")
     if args.job == "split-years":
         years = [int(y) for y in args.years.split(",")]
@@ -98,6 +117,19 @@ def main(argv=None) -> int:
     elif args.job == "merge-feed":
         pages = spark.read.parquet(args.pages)
         feed.upsert_into(spark, args.target, feed.feed_records(pages), args.buckets)
+    elif args.job == "ingest-certificates":
+        schema = certificate_ingest.declared_fields(spark.read.parquet(args.schema_from).schema)
+        print(json.dumps(certificate_ingest.ingest_certificates(spark, args.source, args.target, args.mode, schema)))
+    elif args.job == "load-certificates":
+        schema = certificate_ingest.declared_fields(spark.read.parquet(args.schema_from).schema)
+        certificate_ingest.load_certificates(spark, args.source, schema, args.url, args.table, args.mode,
+                                             json.loads(args.properties))
+    elif args.job == "land-lots":
+        pages = spark.read.parquet(args.pages)
+        if args.lot is None:
+            certificate_ingest.land_lots(pages, args.target)
+        else:
+            certificate_ingest.land_lot(pages, args.target, args.dataset, args.lot)
     elif args.job == "segment":
         labelled, scores = segmentation.segment(spark, args.tables)
         labelled.write.mode("overwrite").parquet(args.target)
@@ -105,7 +137,8 @@ def main(argv=None) -> int:
     elif args.job == "report":
         energy_reports.address_energy_report(spark, args.tables).write.mode("overwrite") \
             .parquet(args.target)
-    spark.stop()
+    if own:
+        spark.stop()
     return 0
 
 
