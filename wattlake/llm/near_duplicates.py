@@ -11,8 +11,8 @@ square of a group. Copies of a text are folded before all that and never form pa
 Links between two texts that are both no leader are then found exactly. Put in one
 order, rare shingles first, two texts of similarity 0.8 share one of the first
 ninth of the shorter text's shingles and the first fifth of the longer one's. Only
-texts of different groups that do are compared. The order is drawn from a sample;
-it decides how many are compared, never which links are found.
+texts of different groups that do are compared. How rare a shingle is comes from a sketch of
+the whole corpus; it decides how many texts are compared, never which links are found.
 
 Bucket sizes and leaders are aggregated before the shuffle. Joins that give them
 back to a bucket's rows go through an expression of the key, so that both sides
@@ -21,16 +21,19 @@ are shuffled anew and adaptive execution can split a bucket of any size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm.texts import map_texts
-from wattlake.session import materialize, read_table
+from wattlake.llm.texts import map_texts, slices, stored
+from wattlake.session import read_table
 
 SHINGLE, COORDINATES, ROWS = 5, 64, 4
+SKETCH, SKETCH_PART = 1 << 20, 1 << 12
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -106,30 +109,49 @@ def _give_back(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return rows.join(groups, F.hex(F.col(key)) == F.hex(F.col("_key"))).drop("_key")
 
 
-def _common_shingles(docs: DataFrame, sample: int = 5000, most: int = 200_000) -> np.ndarray:
-    """Shingles that several of about ``sample`` texts hold, by value, and how many do."""
-    every = max(1, docs.select("node").count() // sample)
-    hashes = lambda texts: [pa.array([word_shingles(t).view(np.int64) for t in texts], pa.list_(pa.int64()))]
-    drawn = map_texts(docs.where(F.pmod(F.xxhash64("node"), F.lit(every)) == 0), "text", "shingles array<long>",
-                      lambda: hashes).select(F.explode("shingles").alias("shingle"))
-    rows = (drawn.groupBy("shingle").count().where("count > 2").orderBy(F.desc("count"), "shingle").limit(most)
-            .toPandas().sort_values("shingle"))
-    return rows.to_numpy(np.int64).reshape(-1, 2).T
+def _rarity(docs: DataFrame) -> np.ndarray:
+    """How many texts of the corpus hold the shingles of each of ``SKETCH`` hash values.
+
+    Tasks count all their texts in one array each, and the arrays are added up in parts,
+    so memory and what reaches the driver don't depend on the corpus."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(SKETCH, np.int64)
+        for batch in batches:
+            for first, end in slices(batch.column(0), 1 << 20):
+                shingles = [word_shingles(t) for t in batch.column(0).slice(first, end - first).to_pylist()]
+                held += np.bincount((np.concatenate(shingles) % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH)
+        yield from parts(dict(enumerate(held.reshape(-1, SKETCH_PART))))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                held[part] = held.get(part, 0) + counts.values.to_numpy()
+        yield from parts(held)
+
+    def parts(held: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if held:
+            counts = pa.ListArray.from_arrays(np.arange(len(held) + 1, dtype=np.int32) * SKETCH_PART,
+                                              pa.array(np.concatenate(list(held.values()))))
+            yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.int32()), counts], ["part", "held"])
+
+    schema = "part int, held array<long>"
+    rows = docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
+    found = np.zeros(SKETCH, np.int64)
+    for row in rows:
+        found[row["part"] * SKETCH_PART:(row["part"] + 1) * SKETCH_PART] = row["held"]
+    return found
 
 
 def _sign(docs: DataFrame, similarity: float) -> DataFrame:
     """``node``, the ``keys`` of its bands, its number of shingles ``size``, and the
     ``first`` of them, rare ones first, of which a similar text that is no longer must hold one."""
     n = COORDINATES // ROWS
-    common, held = _common_shingles(docs)
+    held = _rarity(docs)
 
     def first(shingles: np.ndarray) -> np.ndarray:
-        values = shingles.view(np.int64)
-        count = np.zeros(len(values), np.int64)
-        if len(common):
-            at = np.minimum(np.searchsorted(common, values), len(common) - 1)
-            count = np.where(common[at] == values, held[at], 0)
-        return values[np.lexsort((values, count))[:_reach(len(values), similarity)]]
+        count = held[(shingles % np.uint64(SKETCH)).astype(np.int64)]
+        return shingles.view(np.int64)[np.lexsort((shingles, count))[:_reach(len(shingles), similarity)]]
 
     def rows(texts: list[str | None]) -> list[pa.Array]:
         shingles = [word_shingles(t) for t in texts]
@@ -160,7 +182,7 @@ def _bands(signed: DataFrame) -> DataFrame:
 def _candidates(bands: DataFrame) -> DataFrame:
     """``node`` and ``leader``: each text of a bucket with the bucket's leader."""
     sizes = bands.groupBy("bucket").agg(F.count("*").alias("held")).where("held > 1")
-    shared = materialize(_give_back(bands, sizes, "bucket"))
+    shared = stored(_give_back(bands, sizes, "bucket"), "shared-buckets")
     central = shared.groupBy("node").agg(F.sum("held").alias("central"))
     ranked = shared.join(central, "node")
     pairs = []
@@ -176,13 +198,11 @@ def _candidates(bands: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose shingle sets have at least this Jaccard similarity."""
-    nodes = materialize(pairs.select("node").union(pairs.select(F.col("leader"))).distinct())
-    if nodes.count() <= 100_000:
-        nodes = F.broadcast(nodes)  # the texts stay where they are
+    nodes = stored(pairs.select("node").union(pairs.select(F.col("leader"))).distinct(), "compared-nodes")
     hashes = lambda texts: [pa.array([word_shingles(t).astype(np.uint32).view(np.int32) for t in texts],
                                      pa.list_(pa.int32()))]
-    sets = materialize(map_texts(docs.join(nodes, "node"), "text", "shingles array<int>", lambda: hashes)
-                       .select("node", "shingles"))
+    sets = stored(map_texts(docs.join(nodes, "node"), "text", "shingles array<int>", lambda: hashes)
+                  .select("node", "shingles"), "compared-sets")
     both = (pairs.join(sets, "node")
             .join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("others")), "leader"))
     common = F.size(F.array_intersect("shingles", "others"))
@@ -193,17 +213,18 @@ def _links(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
 def connected_groups(links: DataFrame) -> DataFrame:
     """``node`` and ``group``, the smallest node that links lead to. Labels spread
     along links and then to what they point at until nothing changes."""
-    links = materialize(links.toDF("a", "b").union(links.select("leader", "node")).distinct())
-    labels = materialize(links.groupBy("a").agg(F.least("a", F.min("b")).alias("group"))
-                         .withColumnRenamed("a", "node"))
+    links = stored(links, "links")
+    links = stored(links.toDF("a", "b").union(links.select("leader", "node")).distinct(), "both-ways")
+    labels = stored(links.groupBy("a").agg(F.least("a", F.min("b")).alias("group"))
+                    .withColumnRenamed("a", "node"), "labels")
     while True:
         near = _give_back(links.withColumnRenamed("b", "node"), labels, "node").groupBy("a").agg(
             F.min("group").alias("near"))
         spread = labels.join(near, F.col("node") == F.col("a")).select(
             "node", F.col("group").alias("was"), F.least("group", "near").alias("group"))
         onward = labels.select(F.col("node").alias("group"), F.col("group").alias("next"))
-        moved = materialize(_give_back(spread, onward, "group").select(
-            "node", "was", F.least("group", "next").alias("group")))
+        moved = stored(_give_back(spread, onward, "group").select(
+            "node", "was", F.least("group", "next").alias("group")), "labels")
         labels = moved.select("node", "group")
         if moved.where("group != was").isEmpty():
             return labels
@@ -214,30 +235,33 @@ def _candidates_between(signed: DataFrame, groups: DataFrame, similarity: float)
 
     Groups that share a shingle are paired before their texts are, so that a large
     group costs nothing by itself."""
-    least = 2 * similarity / (1 + similarity)
-    rows = (signed.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-            .select("node", "group", "size", F.posexplode("first").alias("place", "shingle"))
-            .withColumn("early", F.col("place") <= F.col("size") - F.ceil(least * F.col("size") - 1e-6)))
-    shared = materialize(rows.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                                     F.max("early").alias("early"))
-                         .where("low < high AND early").select("shingle"))
-    rows = materialize(rows.join(shared, "shingle").drop("place"))
-    held = materialize(rows.groupBy("shingle", "group").agg(
-        F.max("early").alias("early"), F.min("size").alias("least"), F.max("size").alias("most")))
+    # Similar texts share this part of their sizes' sum. At the first shingle they share,
+    # each of them must have that many left, itself included.
+    part = similarity / (1 + similarity)
+    firsts = signed.select("node", "size", F.posexplode("first").alias("place", "shingle")).select(
+        "node", "size", "shingle", (F.col("size") - F.col("place")).alias("left"))
+    shared = stored(firsts.groupBy("shingle").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.max(F.col("left") - 2 * part * F.col("size")).alias("spare"))
+        .where("low < high AND spare > -1e-6").select("shingle"), "shared-shingles")
+    held_by = stored(firsts.join(shared, "shingle"), "shared-firsts")
+    rows = stored(held_by.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")), "grouped-firsts")
+    held = stored(rows.groupBy("shingle", "group").agg(
+        F.max("left").alias("left"), F.min("size").alias("least"), F.max("size").alias("most")), "held-shingles")
     other = lambda table: table.select("shingle", *[F.col(c).alias(f"{c}_2") for c in table.columns if c != "shingle"])
-    near = (held.join(other(held), "shingle")
-            .where("group < group_2 AND (early OR early_2)")
+    near = (held.join(other(held), "shingle").where("group < group_2")
+            .where(F.least("left", "left_2") >= part * (F.col("least") + F.col("least_2")) - 1e-6)
             .where((F.col("most") >= similarity * F.col("least_2")) & (F.col("most_2") >= similarity * F.col("least")))
             .select("shingle", "group", "group_2"))
     pairs = near.join(rows, ["shingle", "group"]).join(other(rows), ["shingle", "group_2"])
-    pairs = pairs.where(
+    pairs = stored(pairs.where(
         (F.least("size", "size_2") >= similarity * F.greatest("size", "size_2"))
-        & F.when(F.col("size") < F.col("size_2"), F.col("early")).when(F.col("size") > F.col("size_2"), F.col("early_2"))
-        .otherwise(F.col("early") & F.col("early_2"))).select("node", "node_2").distinct()
+        & (F.least("left", "left_2") >= part * (F.col("size") + F.col("size_2")) - 1e-6)).select("node", "node_2").distinct(),
+        "close-nodes")
     # Similar texts differ in so few shingles that their first ones must share at least so many.
-    firsts = signed.select("node", "size", "first")
+    nodes = pairs.select("node").union(pairs.select("node_2")).distinct()
+    firsts = stored(signed.select("node", "size", "first").join(nodes, "node"), "close-firsts")
     both = pairs.join(firsts, "node").join(firsts.toDF("node_2", "size_2", "first_2"), "node_2")
-    alike = F.ceil(least / 2 * (F.col("size") + F.col("size_2")) - 1e-6)
+    alike = F.ceil(part * (F.col("size") + F.col("size_2")) - 1e-6)
     needed = F.least(F.size("first") - F.col("size"), F.size("first_2") - F.col("size_2")) + alike
     return both.where(F.size(F.array_intersect("first", "first_2")) >= needed).select(
         "node", F.col("node_2").alias("leader"))
@@ -256,11 +280,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     """
     blank = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     keyed = docs.select("doc_id", F.when(~blank, F.md5("text")).alias("copy"))
-    copies = materialize(keyed.where("copy IS NOT NULL").groupBy("copy").agg(F.min("doc_id").alias("node")))
+    copies = stored(keyed.where("copy IS NOT NULL").groupBy("copy").agg(F.min("doc_id").alias("node")), "copies")
     texts = docs.select(F.col("doc_id").alias("node"), "text").where(~blank & F.col("node").isNotNull())
-    signed = materialize(_sign(texts.join(copies.select("node"), "node", "left_semi"), similarity))
-    near = connected_groups(_links(texts, materialize(_candidates(materialize(_bands(signed)))), similarity))
-    more = _links(texts, materialize(_candidates_between(signed, near, similarity)), similarity)
+    # All copies are signed where they lie, which costs less than to shuffle the texts.
+    signed = stored(_sign(texts, similarity), "signed").join(copies.select("node"), "node", "left_semi")
+    signed = stored(signed.dropDuplicates(["node"]), "signed-once")
+    near = connected_groups(_links(texts, stored(_candidates(_bands(signed)), "candidates"), similarity))
+    more = _links(texts, stored(_candidates_between(signed, near, similarity), "further-candidates"), similarity)
     group = lambda name: near.select(F.col("node").alias(name), F.col("group").alias(f"{name}_group"))
     joined = connected_groups(more.join(group("node"), "node", "left").join(group("leader"), "leader", "left").select(
         F.coalesce("node_group", "node").alias("node"), F.coalesce("leader_group", "leader").alias("leader")))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattlake.session import scratch_path
+
 Rows = Callable[[list], list[pa.Array]]
 
 
@@ -52,6 +54,25 @@ def map_texts(docs: DataFrame, column: str, added: str, start: Callable[[], Rows
     return docs.mapInArrow(run, StructType(docs.schema.fields + new.fields))
 
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared scratch folder and read back.
+
+    This cuts its lineage, tells Spark its true size, which decides how later joins run,
+    and removes the files of the shuffles behind it, which nothing needs any more.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, label)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def unused_name(name: str, docs: DataFrame) -> str:
     """``name``, with as many underscores as it takes to differ from all columns."""
     taken = {c.lower() for c in docs.columns}
