@@ -74,3 +74,23 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert mixed_documents(df).count() in (5, 6)
     assert mix_sources(df.limit(0)).count() == 0
     assert mixed_documents(df.limit(0)).count() == 0
+
+
+def test_the_schedule_decides_what_is_taken(spark, monkeypatch):
+    from wattlake.llm import mixing
+    plan = mixing.slot_schedule
+    monkeypatch.setattr(mixing, "slot_schedule", lambda *args: plan(*args).where("source_no != 1"))
+    got = {r.source: r.n for r in mix_sources(rows(spark)).groupBy("source").agg(F.sum("words").alias("n")).collect()}
+    assert got["big"] == 0 and got["small"] > 0
+    monkeypatch.setattr(mixing, "slot_schedule", lambda *args: plan(*args).limit(0))
+    assert mix_sources(rows(spark)).where("words > 0").count() == 0
+
+
+def test_documents_follow_the_schedule(spark):
+    first = {r.doc_id: r.slot for r in mix_sources(rows(spark)).where("words > 0 AND pass = 0").groupBy("doc_id").agg(
+        F.min("slot").alias("slot")).collect()}
+    once = [r.doc_id for r in mixed_documents(rows(spark), share=0.5, max_passes=1).collect()]
+    mixed = [r.doc_id for r in mixed_documents(rows(spark)).collect()]
+    assert len(once) == len(set(once)) and len(mixed) > len(first)
+    seen = [first[d] for i, d in enumerate(mixed) if d in first and d not in mixed[:i]]
+    assert seen == sorted(seen)

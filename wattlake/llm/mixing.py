@@ -97,12 +97,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
     text has none. Returns ``doc_id, size, source, source_size, target,
     row_no, slot, pass, first_word, words``. A document that the mix does not
     take, and one without words, has one row with null ``slot`` and 0 ``words``.
-    Blocks of a source that outnumber its slots (the schedule is even, not
-    exact) follow after the last slot. Rows that repeat a ``doc_id`` are placed
+    A source takes the blocks that have a slot, up to its target; its last block may be
+    short. Rows that repeat a ``doc_id`` are placed
     each on its own and told apart by ``row_no``. Null sources form a source of
     their own; an empty table gives no rows. The result depends only on the rows and ``seed``.
     """
-    spark = docs.sparkSession
     sized = materialize(docs.select(
         "doc_id", "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -129,8 +128,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
                           + F.coalesce(F.sum("size").over(earlier), F.lit(0))))
 
     budget = int(n_words * share)
-    block = _root(budget)
-    schedule = slot_schedule(spark, targets, -(-budget // block))
+    block = _root(budget) // 8 + 1
+    n_slots = budget // block + 1
+    # The source of smallest share meets its slots late, so the schedule runs on for it.
+    smallest = targets.agg(F.min(F.when(F.col("share_to") > F.col("share_from"),
+                                        F.col("share_to") - F.col("share_from")))).first()[0] or 1
+    schedule = slot_schedule(docs.sparkSession, targets, n_slots + min(n_slots, int(4 / smallest)) + 4)
     begin = F.col("pass") * F.col("source_size") + F.col("start")
     spans = (placed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))))
              .withColumn("begin", begin)
@@ -141,11 +144,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
                  F.sequence(F.floor(F.col("begin") / block), F.floor((F.col("end") - 1) / block))))))
     first = F.greatest("begin", F.col("block") * block)
     last = F.least("end", (F.col("block") + 1) * block)
-    late = F.when(F.col("block").isNotNull(), F.lit(-(-budget // block)) + F.col("block"))
+    # A block without a slot is no part of the mix.
     return spans.join(schedule, ["source_no", "block"], "left").select(
         "doc_id", "size", "source", "source_size", "target", F.struct("bucket", "row_no").alias("row_no"),
-        F.coalesce("slot", late).alias("slot"), "pass", (first - F.col("begin")).alias("first_word"),
-        F.coalesce(last - first, F.lit(0)).alias("words"))
+        "slot", "pass", F.when(F.col("slot").isNotNull(), first - F.col("begin")).alias("first_word"),
+        F.when(F.col("slot").isNotNull(), last - first).otherwise(0).alias("words"))
 
 
 def _all(conditions) -> Column:
@@ -156,20 +159,21 @@ def _all(conditions) -> Column:
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, whole, with the columns of ``docs``.
+    """The documents of the mix, whole, with the columns of ``docs``, in the order of the schedule.
 
-    A document appears once for each pass over its source that takes it, so
-    some appear twice and some not at all. Rows that repeat a ``doc_id`` get the
-    count of the one taken most often.
+    A document appears once for each pass over its source that takes it, where the
+    pass first takes words of it, so some appear twice and some not at all. Documents
+    without words come first. Rows that repeat a ``doc_id`` get the places of the one
+    taken most often.
     """
     placements = mix_sources(docs, **options)
-    times = (placements.where("words > 0 OR size = 0")
-             .groupBy("doc_id", "row_no").agg(F.countDistinct("pass").alias("times"))
-             .groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("times").alias("taken_times")))
+    places = (placements.where("words > 0 OR size = 0").groupBy("doc_id", "row_no", "pass")
+              .agg(F.coalesce(F.min("slot"), F.lit(-1)).alias("slot"))
+              .groupBy("doc_id", "row_no").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+              .groupBy(F.col("doc_id").alias("taken_id")).agg(F.max(F.struct(F.size("slots"), "slots"))["slots"].alias("slots")))
     whole = docs.select(F.struct("*").alias("doc"))
-    joined = whole.join(times, F.col("doc.doc_id").eqNullSafe(F.col("taken_id")))
-    return (joined.withColumn("taken_pass", F.explode(F.sequence(F.lit(1), F.col("taken_times"))))
-            .select("doc.*"))
+    joined = whole.join(places, F.col("doc.doc_id").eqNullSafe(F.col("taken_id")))
+    return joined.select("doc", F.explode("slots").alias("slot")).orderBy("slot").select("doc.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,4 +181,4 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     placements = mix_sources(read_table(spark, folder, "documents"))
     return (placements.groupBy("doc_id", "row_no", "size", "source", "source_size", "target")
             .agg(F.sum("words").alias("taken"))
-            .select("doc_id", "source", "size", "source_size", "target", "taken"))
+            .select("doc_id", "size", "source_size", "target", "taken", "source"))
