@@ -179,20 +179,32 @@ def encode(texts: list[str], merges: Merges) -> Iterator[tuple[list[int], np.nda
         yield list(chain.from_iterable(map(merges.__getitem__, pieces))), starts
 
 
+def confirm(texts: list[str | None], ids: list[list[int]], tokens: dict[int, bytes]) -> None:
+    """Fail unless the ids of every text decode to the text."""
+    for text, own in zip(texts, ids):
+        if b"".join(map(tokens.__getitem__, own)) != (text or "").encode():
+            raise ValueError(f"token ids do not give their text back: {(text or '')[:80]!r}")
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
-                 offsets: bool = True) -> DataFrame:
+                 offsets: bool = True, checked: bool = False) -> DataFrame:
     """``docs`` with ``token_ids`` and, with ``offsets``, ``piece_starts``: where in
     the text, in characters, each piece of the split pattern begins.
 
     A null text encodes as the empty one: no ids. Special tokens do not exist;
-    their names are ordinary text. Columns of these names are replaced.
+    their names are ordinary text. Columns of these names are replaced. With
+    ``checked``, the ids are decoded again, and ids that do not give the text back
+    end the job.
     """
     def start():
         merges = Merges(ranks)
+        tokens = {rank: token for token, rank in ranks.items()} if checked else {}
 
         def rows(texts: list[str | None]) -> list[pa.Array]:
             merges.trim()
             found = list(encode([t or "" for t in texts], merges))
+            if checked:
+                confirm(texts, [ids for ids, _ in found], tokens)
             return [_lists([x[i] for x in found]) for i in range(1 + offsets)]
         return rows
 
