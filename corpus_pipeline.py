@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattlake.llm import byte_bpe, mixing, near_duplicates, secrets, toxicity
 from wattlake.session import read_table, scratch_path
@@ -41,12 +40,8 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     The ids are decoded again; ids that do not give the text back end the job."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    wrong = F.raise_error(F.concat(F.lit("token ids do not give the text back: document "), F.col("doc_id")))
-    return decoded.select("doc_id", "source", "lang",
-                          F.when(same, F.col("token_ids")).otherwise(wrong.cast("array<int>")).alias("token_ids"),
-                          "piece_starts")
+    encoded = byte_bpe.encode_texts(docs, ranks, checked=True)
+    return encoded.select("doc_id", "source", "lang", "token_ids", "piece_starts")
 
 
 STAGES = [
