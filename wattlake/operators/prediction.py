@@ -12,8 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -100,3 +100,42 @@ def save(model: PipelineModel, path: str) -> None:
 
 def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+MIXED_COL = "_mixed_features"
+
+
+def mixed_features(train: DataFrame, features: Sequence[str], categories: Sequence[str]) -> list:
+    """Pipeline stages that turn numbers and categories alike into one vector.
+
+    Numbers are imputed and standardised with the means and deviations of ``train``.
+    Categories are hashed, so those that ``train`` lacks, and missing ones, need no
+    table of known values.
+    """
+    scaling = fit_scaling(train.select(*[coerce_numeric(f).alias(f) for f in features]), features)
+    numbers = [f"_z_{f}" for f in features]
+    return [SQLTransformer(statement=scaling_statement(scaling)),
+            FeatureHasher(inputCols=[*numbers, *categories], categoricalCols=list(categories),
+                          numFeatures=1 << 10, outputCol=MIXED_COL)]
+
+
+def mean_model(spark: SparkSession, train: DataFrame) -> PipelineModel:
+    """A model that always predicts the mean label of ``train``."""
+    mean = train.agg(F.avg("_label")).first()[0]
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {_double(mean)} AS {PREDICTION_COL} FROM __THIS__")])
+
+
+def candidate_models(train: DataFrame, features: Sequence[str], categories: Sequence[str]) -> dict[str, PipelineModel]:
+    """A mean, a linear model and boosted trees, each fitted on the labelled rows ``train``."""
+    stages = mixed_features(train, features, categories)
+    columns = dict(featuresCol=MIXED_COL, labelCol="_label", predictionCol=PREDICTION_COL)
+    kinds = {"linear": LinearRegression(regParam=0.1, **columns),
+             "boosted_trees": GBTRegressor(maxIter=20, maxDepth=4, seed=1, **columns)}
+    return {"mean": mean_model(train.sparkSession, train)} | {
+        name: Pipeline(stages=[*stages, kind]).fit(train) for name, kind in kinds.items()}
+
+
+def root_mean_square_error(model: PipelineModel, rows: DataFrame) -> float | None:
+    """The error in kWh over the labelled ``rows`` (labels in MWh)."""
+    error = 1000 * (F.col(PREDICTION_COL) - F.col("_label"))
+    return model.transform(rows).agg(F.sqrt(F.avg(error * error))).first()[0]

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from wattlake.functions.energy import metered_kwh
 from wattlake.functions.numbers import coerce_numeric, nan_to_null
@@ -72,6 +73,30 @@ def evaluate_consumption_model(spark: SparkSession, root: str, fitted=(2021, 202
     return label_errors(P.predict(model, unseen.withColumn("metered_kwh", metered_kwh(PER_SITE_MWH))))
 
 
+def choose_model(rows: DataFrame, path: str, fitted: int = 2021, validated: int = 2022,
+                 tested: int = 2023) -> list[tuple]:
+    """Fit several kinds of model on one year, choose by the errors of the next, and save
+    the chosen one at ``path``. Returns each model's name, both errors and whether it is
+    chosen; the ``tested`` year decides nothing."""
+    known = P.training_rows(rows, PER_SITE_MWH)
+    year = {y: known.where(F.col("annee") == y).persist(StorageLevel.MEMORY_AND_DISK)
+            for y in (fitted, validated, tested)}
+    models = P.candidate_models(year[fitted], MODEL_FEATURES, DASHBOARD_CATEGORIES)
+    errors = {name: [P.root_mean_square_error(m, year[y]) for y in (validated, tested)] for name, m in models.items()}
+    best = min(errors, key=lambda name: errors[name][0] if errors[name][0] is not None else float("inf"))
+    P.save(models[best], path)
+    for part in year.values():
+        part.unpersist()
+    return [(name, *both, name == best) for name, both in errors.items()]
+
+
+def select_consumption_model(spark: SparkSession, root: str) -> DataFrame:
+    """The kinds of consumption model with their errors on years they have not seen."""
+    rows = T.analysis_table(spark, root).select("annee", PER_SITE_MWH, *MODEL_FEATURES, *DASHBOARD_CATEGORIES)
+    found = choose_model(rows, scratch_path(spark, "chosen-model"))
+    return spark.createDataFrame(found, "model string, validation_rmse_kwh double, test_rmse_kwh double, chosen boolean")
+
+
 # --- dashboard artefacts ----------------------------------------------------------------
 
 
