@@ -18,7 +18,6 @@ from wattlake.plans import feed as P
 from wattlake.plans import prediction as R
 from wattlake.plans import segmentation as S
 from wattlake.plans import tables as T
-from wattlake.schemas import CLUSTERING_FEATURES
 
 
 def test_project_by_type_reads_the_schema(spark, sf):
@@ -114,5 +113,11 @@ def test_segmentation_is_consistent(spark, sf):
     assert scores["k"] == best["k"]
     assert scores["silhouette"] == pytest.approx(best["silhouette"], abs=1e-9)
     assert scores["inertia"] == pytest.approx(best["inertia"], rel=1e-9)
-    raw = [c for c in CLUSTERING_FEATURES if c in pdf.columns]
-    assert pdf[raw].dtypes.eq(object).all()
+    assert set(S.SEGMENT_OUTPUT_COLUMNS) | {"Cluster"} == set(pdf.columns)
+    gaps = [S.PRIMARY_FINAL_GAP, S.PRIMARY_FINAL_GAP_M2]
+    stored = [c for c in pdf.columns if c not in (*gaps, "Cluster")]
+    want = T.new_build_certificates(spark, sf).select(*stored).toPandas()
+    assert sorted(map(repr, pdf[stored].values.tolist())) == sorted(map(repr, want.values.tolist()))
+    number = lambda c: pd.to_numeric(pdf[c], errors="coerce")
+    np.testing.assert_allclose(pdf[gaps[0]].astype(float),
+                               number("conso_5_usages_e_primaire") - number("conso_5_usages_e_finale"))

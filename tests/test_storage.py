@@ -110,6 +110,27 @@ def test_jdbc_refresh_in_place_keeps_rows(spark, rows):
     assert jdbc.read_jdbc(spark, url, "T_DST", props).count() == 4
 
 
+def test_refresh_reads_in_parallel_and_fails_as_a_whole(spark, rows):
+    url = "jdbc:derby:memory:wattlake_test_refresh_parallel;create=true"
+    props = dict(G.EMBEDDED_DRIVER)
+    jdbc.write_jdbc(rows.unionByName(rows.limit(1).withColumn("annee", F.lit(None).cast("int"))), url, "T_SRC",
+                    properties=props)
+    read = []
+
+    def seen(data):
+        read.append(data.rdd.getNumPartitions())
+        return data
+
+    G.refresh_report_table(spark, url, "T_SRC", "T_DST", seen, props, partition_column="annee")
+    assert read[0] > 2
+    back = jdbc.read_jdbc(spark, url, "T_DST", props)
+    assert back.count() == len(ROWS) + 1 and back.filter("annee IS NULL").count() == 1
+    with pytest.raises(Exception):
+        G.refresh_report_table(spark, url, "T_SRC", "T_DST", properties=props, transform=lambda d: d.withColumn(
+            "annee", F.when(F.col("annee").isNull(), F.raise_error("stop")).otherwise(F.col("annee")).cast("int")))
+    assert jdbc.read_jdbc(spark, url, "T_DST", props).count() == len(ROWS) + 1
+
+
 def test_union_of_years_by_position(spark, sf):
     staged = T.staged_consumption(spark, sf)
     assert G.match_consumption_to_registry(spark, sf).count() == staged.count()

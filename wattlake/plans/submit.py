@@ -46,6 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--source", required=True)
     s.add_argument("--dest", required=True)
     s.add_argument("--properties", default="{}")
+    s.add_argument("--partition-column", help="whole-number column by whose ranges the source is read in parallel")
+    s.add_argument("--partitions", type=int, default=8)
     s = sub.add_parser("ingest-feed", help="append records of newly landed feed pages")
     s.add_argument("--pages", required=True)
     s.add_argument("--target", required=True)
@@ -109,8 +111,8 @@ def main(argv=None) -> int:
         staging.load_warehouse(spark, args.staged, schema, args.url, args.table,
                                json.loads(args.properties), args.mode)
     elif args.job == "refresh-report":
-        staging.refresh_report_table(spark, args.url, args.source, args.dest,
-                                     properties=json.loads(args.properties))
+        staging.refresh_report_table(spark, args.url, args.source, args.dest, properties=json.loads(args.properties),
+                                     partition_column=args.partition_column, partitions=args.partitions)
     elif args.job == "ingest-feed":
         ingest = ingest_page_files_incremental if args.page_files else ingest_incremental
         print(ingest(spark, args.pages, args.target, args.checkpoint, args.pages_per_batch))
