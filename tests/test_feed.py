@@ -211,3 +211,20 @@ def test_read_landed_page_files(spark, tmp_path):
     records = parse_pages(pages, keep=("path",))
     got = sorted((r["path"].rsplit("/", 1)[-1], r["n_dpe"]) for r in records.collect())
     assert got == [("page-0.json", "A1"), ("page-0.json", "A2"), ("page-1.json", "A1")]
+
+
+def test_buckets_of_a_new_table_follow_its_rows(spark, sf, tmp_path, monkeypatch):
+    assert [P.buckets_for(n) for n in (0, 8_000_000, 8_000_001, 10 ** 9)] == [16, 16, 32, 2048]
+    monkeypatch.setattr(P, "BUCKET_ROWS", 10)
+    records = P.feed_records(T.feed_pages(spark, sf)).persist()
+    target = str(tmp_path / "certs")
+    whole = P.upsert_into(spark, target, records)
+    buckets = P.table_buckets(spark, target)
+    assert buckets == P.buckets_for(records.filter("n_dpe IS NOT NULL").count()) > 16
+    files = {f for f in whole.inputFiles()}
+    # One bucket, one file; a merge of one record leaves the files of all other buckets.
+    assert len(files) == len({f.rsplit("/", 1)[0] for f in files})
+    one = records.filter("n_dpe IS NOT NULL").limit(1)
+    after = set(P.upsert_into(spark, target, one).inputFiles())
+    assert len(after - files) == len(files - after) == 1
+    records.unpersist()

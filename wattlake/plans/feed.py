@@ -62,7 +62,9 @@ def feed_records(pages: DataFrame) -> DataFrame:
     return parse_pages(pages)
 
 
+# A new certificate table has at least this many key buckets, more with more rows.
 KEY_BUCKETS = 16
+BUCKET_ROWS = 500_000
 CERTIFICATE_COLUMNS = [*RECORD_COLUMNS, "fetched_at", "page_id"]
 
 
@@ -71,6 +73,15 @@ def key_bucket(col: str = "n_dpe", buckets: int = KEY_BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int").alias("key_bucket")
 
 
+def buckets_for(rows: int) -> int:
+    """Key buckets of a new table: a power of two that leaves at most ``BUCKET_ROWS`` rows
+    in one on average, so that a small merge rewrites a small part of a large table."""
+    buckets = KEY_BUCKETS
+    while buckets * BUCKET_ROWS < rows:
+        buckets *= 2
+    return buckets
+
+
 BUCKETS_FILE = "_key_buckets"
 
 
@@ -101,16 +112,18 @@ def table_buckets(spark: SparkSession, target: str, default: int = KEY_BUCKETS)
     return value
 
 
-def write_certificate_table(df: DataFrame, target: str, buckets: int = KEY_BUCKETS) -> None:
-    """Write a certificate table partitioned by key bucket (rows without a number dropped)."""
+def write_certificate_table(df: DataFrame, target: str, buckets: int | None = None) -> None:
+    """Write a certificate table partitioned by key bucket (rows without a number dropped).
+    Without ``buckets`` their number follows from the number of rows."""
+    buckets = buckets or buckets_for(df.count())
     (df.filter(F.col("n_dpe").isNotNull()).select(*CERTIFICATE_COLUMNS, key_bucket("n_dpe", buckets))
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .hint("rebalance", "key_bucket").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("key_bucket").parquet(target))
     _record_buckets(df.sparkSession, target, buckets)
 
 
 def upsert_into(spark: SparkSession, target: str, updates: DataFrame,
-                buckets: int = KEY_BUCKETS) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Merge feed records into the certificate table stored at ``target``, in place.
 
     The table is partitioned by a hash bucket of the certificate number, so a
@@ -119,16 +132,19 @@ def upsert_into(spark: SparkSession, target: str, updates: DataFrame,
     they are. The merged buckets are checkpointed to reliable storage before
     they are overwritten, so the overwrite never reads the files it replaces.
     Merging the same records again changes nothing; a missing table is
-    created. An existing table keeps the bucket count it was written with.
+    created. An existing table keeps the bucket count it was written with; that of a
+    new one follows from its rows unless ``buckets`` gives it.
     """
     exists = path_exists(spark, target)
-    buckets = table_buckets(spark, target, buckets) if exists else buckets
-    keyed = updates.filter(F.col("n_dpe").isNotNull()).select(
-        *CERTIFICATE_COLUMNS, "record_pos", key_bucket("n_dpe", buckets)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    records = updates.filter(F.col("n_dpe").isNotNull()).select(
+        *CERTIFICATE_COLUMNS, "record_pos").persist(StorageLevel.MEMORY_AND_DISK)
+    if exists:
+        buckets = table_buckets(spark, target, buckets or KEY_BUCKETS)
+    buckets = buckets or buckets_for(records.count())
+    keyed = records.withColumn("key_bucket", key_bucket("n_dpe", buckets))
     touched = [r[0] for r in keyed.select("key_bucket").distinct().collect()]
     if not touched:
-        keyed.unpersist()
+        records.unpersist()
         if not exists:
             return keyed.select(*CERTIFICATE_COLUMNS)
         return spark.read.parquet(target).select(*CERTIFICATE_COLUMNS)
@@ -141,11 +157,12 @@ def upsert_into(spark: SparkSession, target: str, updates: DataFrame,
     merged = merge_latest(current.select(*columns), keyed, "n_dpe", columns, order,
                           [F.col("fetched_at"), F.col("page_id")])
     staged = materialize(merged)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # A bucket is written by one task, or by a few if it is large.
+    (staged.hint("rebalance", "key_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("key_bucket").parquet(target))
     if not exists:
         _record_buckets(spark, target, buckets)
-    keyed.unpersist()
+    records.unpersist()
     return spark.read.parquet(target).select(*CERTIFICATE_COLUMNS)
 
 

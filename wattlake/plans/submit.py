@@ -58,8 +58,8 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("merge-feed", help="merge landed feed pages into the certificate table")
     s.add_argument("--pages", required=True, help="Parquet table of landed pages")
     s.add_argument("--target", required=True, help="certificate table partitioned by key bucket")
-    s.add_argument("--buckets", type=int, default=16,
-                   help="key buckets of a new table (an existing table keeps its own)")
+    s.add_argument("--buckets", type=int,
+                   help="key buckets of a new table (by its rows if not given; an existing table keeps its own)")
     s = sub.add_parser("ingest-certificates", help="landed JSON records -> certificate table by year")
     s.add_argument("--source", required=True)
     s.add_argument("--target", required=True)
