@@ -128,6 +128,16 @@ def test_incremental_ingest_resumes(spark, tmp_path):
     assert {r["annee"] for r in out.select("annee").distinct().collect()} == {2022}
 
 
+def test_ingest_state_has_no_more_partitions_than_a_batch_has_pages(spark, tmp_path):
+    landing, target, ckpt = (str(tmp_path / n) for n in ("landing", "target", "ckpt"))
+    schema = "page_id bigint, dataset string, page_no int, fetched_at timestamp, body string"
+    spark.createDataFrame([_page(1, 1, 2)], schema).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    ingest_incremental(spark, landing, target, ckpt, pages_per_batch=3)
+    assert len([p for p in (tmp_path / "ckpt/state/0").iterdir() if p.name.isdigit()]) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_per_site_label_is_the_measure(spark, sf):
     assert PER_SITE_MWH in T.analysis_table(spark, sf).columns
 
