@@ -4,16 +4,26 @@ flattening, and the certificate upsert."""
 from __future__ import annotations
 
 import json
+import tracemalloc
 from datetime import datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wattlake.operators.feed import preceding_max
 from wattlake.plans import feed as P
 from wattlake.plans import tables as T
 from wattlake.schemas import FEED_FIELDS
-from wattlake.sources.pages import check_pages, flatten_pages, page_parse_failures, parse_pages, record_columns
+from wattlake.sources.pages import (
+    check_pages,
+    flatten_pages,
+    page_parse_failures,
+    page_parse_status,
+    parse_pages,
+    record_columns,
+)
 
 PAGE_SCHEMA = "page_id bigint, dataset string, page_no int, fetched_at timestamp, body string"
 
@@ -228,3 +238,36 @@ def test_buckets_of_a_new_table_follow_its_rows(spark, sf, tmp_path, monkeypatch
     after = set(P.upsert_into(spark, target, one).inputFiles())
     assert len(after - files) == len(files - after) == 1
     records.unpersist()
+
+
+class _Captured:
+    """Stands for a table of pages and gives back the function that would run in its tasks."""
+
+    schema = StructType([StructField("page_id", LongType()), StructField("body", StringType())])
+
+    def select(self, *columns):
+        return self
+
+    def mapInPandas(self, function, schema):
+        return function
+
+
+def _peak_mb(function, pages: pd.DataFrame) -> float:
+    """The most memory that ``function`` holds at once while it goes through ``pages``."""
+    tracemalloc.start()
+    try:
+        for _ in function(iter([pages])):
+            pass
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def _made_up_pages(n: int, records: int) -> pd.DataFrame:
+    """Made-up feed pages for the test."""
+    body = json.dumps({"results": [{"N°DPE": f"P{i}", "_i": i} for i in range(records)]})
+    return pd.DataFrame({"page_id": range(n), "body": [body] * n})
+
+
+def test_page_status_holds_one_decoded_page_at_a_time():
+    assert _peak_mb(page_parse_status(_Captured()), _made_up_pages(60, 1000)) < 5
