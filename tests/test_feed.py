@@ -271,3 +271,12 @@ def _made_up_pages(n: int, records: int) -> pd.DataFrame:
 
 def test_page_status_holds_one_decoded_page_at_a_time():
     assert _peak_mb(page_parse_status(_Captured()), _made_up_pages(60, 1000)) < 5
+
+
+def test_flattening_holds_the_leaves_of_few_pages(monkeypatch):
+    pages = _made_up_pages(60, 1000)
+    frames = list(flatten_pages(_Captured())(iter([pages])))
+    assert max(len(f) for f in frames) < 60_000
+    monkeypatch.setattr("wattlake.sources.pages.HELD_AT_ONCE", 10 ** 12)
+    whole, = flatten_pages(_Captured())(iter([pages]))
+    pd.testing.assert_frame_equal(pd.concat(frames, ignore_index=True), whole)
