@@ -280,3 +280,12 @@ def test_flattening_holds_the_leaves_of_few_pages(monkeypatch):
     monkeypatch.setattr("wattlake.sources.pages.HELD_AT_ONCE", 10 ** 12)
     whole, = flatten_pages(_Captured())(iter([pages]))
     pd.testing.assert_frame_equal(pd.concat(frames, ignore_index=True), whole)
+
+
+def test_parsing_holds_the_records_of_few_pages(monkeypatch):
+    pages = _made_up_pages(60, 1000)
+    frames = list(check_pages(_Captured(), keep=["page_id"])(iter([pages])))
+    assert max(len(f) for f in frames) < 60_000
+    monkeypatch.setattr("wattlake.sources.pages.HELD_AT_ONCE", 10 ** 12)
+    whole, = check_pages(_Captured(), keep=["page_id"])(iter([pages]))
+    pd.testing.assert_frame_equal(pd.concat(frames, ignore_index=True), whole)
