@@ -192,3 +192,13 @@ def test_line_breaks_and_years_without_rows(spark, tmp_path):
     empty = str(tmp_path / "none")
     write_csv_by_year(rows.where("annee = 1990"), empty, (2021, 2022))
     assert read_year_datasets(spark, empty, rows.schema).count() == 0
+
+
+def test_matched_years_are_packed(spark, sf, tmp_path):
+    from wattlake.plans.staging import stage_matched
+
+    counts = stage_matched(spark, f"{sf}/meter_consumption.parquet", f"{sf}/address_registry.parquet",
+                           str(tmp_path / "staged"))
+    files = [f.name for f in (tmp_path / "staged").glob("annee=*/part-*")]
+    assert files and all(f.endswith(".csv.gz") for f in files)
+    assert spark.read.options(header=True, sep=";").csv(str(tmp_path / "staged")).count() == sum(counts.values())
