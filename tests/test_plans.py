@@ -56,3 +56,14 @@ def test_value_counts_reads_one_column(spark, sf):
 def test_lookup_filters_before_the_join(spark, sf):
     plan = plan_text(K.lookup_address_year(spark, sf, 2022, "1 rue x 00000 y"))
     assert "EqualTo(annee,2022)" in plan
+
+
+def test_only_certified_addresses_are_matched_for_the_analysis(spark, sf):
+    from wattlake.plans import tables
+
+    certificates = tables.existing_certificates(spark, sf).select("identifiant_ban").distinct()
+    staged = tables.staged_consumption(spark, sf).select("annee", "adresse", "id")
+    expected = staged.join(certificates, staged["id"] == certificates["identifiant_ban"], "left_semi")
+    found = tables.certified_consumption(spark, sf).select("annee", "adresse", "id")
+    assert 0 < found.count() < staged.count()
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()

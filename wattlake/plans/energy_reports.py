@@ -82,15 +82,15 @@ measured AS (
 
 
 def write_analysis_table(spark: SparkSession, root: str, target: str) -> StructType:
-    """Write the report's input as headed ',' CSV: every consumption row that finds a
+    """Write the report's input as headed ',' CSV, packed with gzip: every consumption row that finds a
     registry address, with each certificate of that address. Returns its schema.
 
     Columns are those of both tables; ``id`` is the registry address, and the
     certificate's own is ``certificate_id``."""
-    staged = T.staged_consumption(spark, root).select(*CONSUMPTION_COLUMNS, "id")
     certificates = T.existing_certificates(spark, root).withColumnRenamed("id", "certificate_id")
+    staged = T.certified_consumption(spark, root).select(*CONSUMPTION_COLUMNS, "id")
     table = staged.join(certificates, F.col("id") == F.col("identifiant_ban"))
-    write_csv(table, target, sep=",")
+    write_csv(table, target, sep=",", compression="gzip")
     return table.schema
 
 
