@@ -7,7 +7,13 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from wattlake.functions.text import fold_text
-from wattlake.operators.addresses import longest_matches, recover_addresses
+from wattlake.operators.addresses import (
+    longest_matches,
+    match_addresses,
+    match_addresses_packed,
+    recover_addresses,
+    unpack_matches,
+)
 from wattlake.plans import consumption as K
 
 DECOMPOSED = unicodedata.normalize("NFD", "é")
@@ -65,3 +71,20 @@ def test_a_gap_year_is_not_bridged(spark, sf, tmp_path):
     got = {r.annee: tuple(r)[2:] for r in K.consumption_change_by_address(spark, str(tmp_path)).collect()}
     assert got == {2018: (0, None, None, None), 2019: (2, 0, 2, None), 2021: (4, None, None, None),
                    2022: (None, 4, None, None), 2023: (5, None, None, None)}
+
+
+def test_packed_matches_hold_every_pair_once(spark):
+    """Many rows and many points of one made-up address stay lists until they are unpacked."""
+    consumption = spark.createDataFrame(
+        [(2021, "1 rue A", "01001", "Ville", f"seg{i}" if i else None) for i in range(30)] * 2
+        + [(2021, "2 rue A", "01001", "Ville", "x"), (2022, "1 rue A", "01001", "Ville", "x"), (2021, None, None, "ville", "x")],
+        "annee int, adresse string, code_commune string, nom_commune string, segment string")
+    registry = spark.createDataFrame(
+        [(f"p{i}", "1", "rue a", "01001", "ville") for i in range(40)] + [("q", "3", "rue a", "01001", "ville")],
+        "id string, numero string, nom_voie string, code_insee string, nom_commune string")
+    pairs = match_addresses(consumption, registry, [2021])
+    packed = match_addresses_packed(consumption, registry, [2021])
+    assert packed.count() == 1 and pairs.count() == 60 * 40
+    for at_once in (7, 10_000):
+        found = unpack_matches(match_addresses_packed(consumption, registry, [2021], at_once)).select(*pairs.columns)
+        assert found.exceptAll(pairs).isEmpty() and pairs.exceptAll(found).isEmpty()

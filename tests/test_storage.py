@@ -202,3 +202,13 @@ def test_matched_years_are_packed(spark, sf, tmp_path):
     files = [f.name for f in (tmp_path / "staged").glob("annee=*/part-*")]
     assert files and all(f.endswith(".csv.gz") for f in files)
     assert spark.read.options(header=True, sep=";").csv(str(tmp_path / "staged")).count() == sum(counts.values())
+
+
+def test_csv_lines_are_rows_unless_a_text_holds_a_break(spark, tmp_path):
+    for i, (text, plain) in enumerate([('say "é";', True), ("", True), (None, True), ("a\nb", False), ("a\rb", False), ('"\n', False)]):
+        df = spark.createDataFrame([("1", text), ("2", "x")], "a string, b string")
+        path = str(tmp_path / str(i))
+        sinks.write_csv(df, path)
+        assert files.lines_are_rows(spark, path) == plain
+        if plain:
+            assert {tuple(r) for r in files.read_csv_text(spark, path, multi_line=False).collect()} == {tuple(r) for r in df.collect()}
