@@ -23,11 +23,12 @@ from wattlake.functions.energy import (
     renovation_delta,
     tariff_cost,
 )
-from wattlake.functions.numbers import coerce_numeric, safe_divide
+from wattlake.functions.numbers import coerce_numeric, nan_to_null, safe_divide
 from wattlake.operators.addresses import consumption_key, registry_keys
 from wattlake.operators.quantiles import exact_median, exact_quantiles
 from wattlake.schemas import (
     CLASS_TARGET_KWH_M2,
+    CONSUMPTION_KEY_PARTS,
     GAP_BAND_KWH,
     PER_SITE_MWH,
     REPORT_DESCRIPTORS,
@@ -71,6 +72,20 @@ def weighted_analysis(certificates: DataFrame, matched: DataFrame) -> DataFrame:
     return join_certificates(certificates, folded)
 
 
+def folded_readings(consumption: DataFrame) -> DataFrame:
+    """The known per-site readings of each year and address as one row.
+
+    It holds their mean, their number (``weight``) and their squared deviations from the
+    mean (``spread``). Errors and least-squares fits over all readings follow from these,
+    while pairs with registry points and certificates no longer multiply.
+    """
+    reading = nan_to_null(F.col(PER_SITE_MWH))
+    return (consumption.filter(F.col("annee").isin(list(STAGED_YEARS)) & reading.isNotNull())
+            .groupBy("annee", *CONSUMPTION_KEY_PARTS)
+            .agg(F.avg(reading).alias(PER_SITE_MWH), F.count(reading).alias("weight"),
+                 (F.var_pop(reading) * F.count(reading)).alias("spread")))
+
+
 def with_measures(analysis: DataFrame) -> DataFrame:
     """Add metered, estimated, intensity and gap columns to analysis rows
     (``metered_kwh`` is kept when the rows already carry it)."""

@@ -9,6 +9,7 @@ scoring is a projection that never refits.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from wattlake.functions.numbers import DECIMAL_TEXT, coerce_numeric, nan_to_null
-from wattlake.operators.features import Scaling, fit_scaling
+from wattlake.operators.features import Scaling, fit_scaling, fit_weighted_scaling
 
 FEATURES_COL = "_model_features"
 PREDICTION_COL = "predicted_mwh"
@@ -52,6 +53,13 @@ def training_rows(df: DataFrame, label: str) -> DataFrame:
     return df.withColumn("_label", nan_to_null(F.col(label))).filter(F.col("_label").isNotNull())
 
 
+def weighted_rows(df: DataFrame, label: str) -> DataFrame:
+    """``training_rows`` with a ``weight`` and a ``spread``: a row may stand for many that
+    differ in their label alone, as their number, mean label and squared deviations from it."""
+    plain = {c: F.lit(value) for c, value in (("weight", 1), ("spread", 0.0)) if c not in df.columns}
+    return training_rows(df.withColumns(plain), label)
+
+
 def fit_consumption_model(df: DataFrame, features: Sequence[str], label: str,
                           prefix: str = "_z_", regression=None) -> PipelineModel:
     """Fit the bundle on rows with a label: mean imputation and population
@@ -112,7 +120,7 @@ def mixed_features(train: DataFrame, features: Sequence[str], categories: Sequen
     Categories are hashed, so those that ``train`` lacks, and missing ones, need no
     table of known values.
     """
-    scaling = fit_scaling(train.select(*[coerce_numeric(f).alias(f) for f in features]), features)
+    scaling = fit_weighted_scaling(train.select("weight", *[coerce_numeric(f).alias(f) for f in features]), features, "weight")
     numbers = [f"_z_{f}" for f in features]
     return [SQLTransformer(statement=scaling_statement(scaling)),
             FeatureHasher(inputCols=[*numbers, *categories], categoricalCols=list(categories),
@@ -121,21 +129,31 @@ def mixed_features(train: DataFrame, features: Sequence[str], categories: Sequen
 
 def mean_model(spark: SparkSession, train: DataFrame) -> PipelineModel:
     """A model that always predicts the mean label of ``train``."""
-    mean = train.agg(F.avg("_label")).first()[0]
+    mean = train.agg(F.sum(F.col("_label") * F.col("weight")) / F.sum("weight")).first()[0]
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {_double(mean)} AS {PREDICTION_COL} FROM __THIS__")])
 
 
+def _kept_deviation(train: DataFrame) -> float:
+    """The deviation of the mean labels as a share of that of all labels. MLlib divides the
+    penalty of a linear model by the deviation of the labels it is given."""
+    mean = train.agg(F.sum(F.col("_label") * F.col("weight")) / F.sum("weight")).first()[0]
+    between, within = train.agg(F.sum((F.col("_label") - F.lit(mean)) ** 2 * F.col("weight")), F.sum("spread")).first()
+    return math.sqrt(between / (between + within)) if between else 1.0
+
+
 def candidate_models(train: DataFrame, features: Sequence[str], categories: Sequence[str]) -> dict[str, PipelineModel]:
-    """A mean, a linear model and boosted trees, each fitted on the labelled rows ``train``."""
+    """A mean, a linear model and boosted trees, each fitted on the ``weighted_rows`` ``train``."""
     stages = mixed_features(train, features, categories)
-    columns = dict(featuresCol=MIXED_COL, labelCol="_label", predictionCol=PREDICTION_COL)
-    kinds = {"linear": LinearRegression(regParam=0.1, **columns),
+    columns = dict(featuresCol=MIXED_COL, labelCol="_label", predictionCol=PREDICTION_COL, weightCol="weight")
+    kinds = {"linear": LinearRegression(regParam=0.1 * _kept_deviation(train), **columns),
              "boosted_trees": GBTRegressor(maxIter=20, maxDepth=4, seed=1, **columns)}
     return {"mean": mean_model(train.sparkSession, train)} | {
         name: Pipeline(stages=[*stages, kind]).fit(train) for name, kind in kinds.items()}
 
 
 def root_mean_square_error(model: PipelineModel, rows: DataFrame) -> float | None:
-    """The error in kWh over the labelled ``rows`` (labels in MWh)."""
-    error = 1000 * (F.col(PREDICTION_COL) - F.col("_label"))
-    return model.transform(rows).agg(F.sqrt(F.avg(error * error))).first()[0]
+    """The error in kWh over the labelled ``rows`` (labels in MWh), folded ones included."""
+    if "weight" not in rows.columns:
+        rows = rows.withColumns({"weight": F.lit(1), "spread": F.lit(0.0)})
+    squares = (F.col(PREDICTION_COL) - F.col("_label")) ** 2 * F.col("weight") + F.col("spread")
+    return model.transform(rows).agg(1000 * F.sqrt(F.try_divide(F.sum(squares), F.sum("weight")))).first()[0]

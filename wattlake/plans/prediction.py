@@ -77,8 +77,9 @@ def choose_model(rows: DataFrame, path: str, fitted: int = 2021, validated: int
                  tested: int = 2023) -> list[tuple]:
     """Fit several kinds of model on one year, choose by the errors of the next, and save
     the chosen one at ``path``. Returns each model's name, both errors and whether it is
-    chosen; the ``tested`` year decides nothing."""
-    known = P.training_rows(rows, PER_SITE_MWH)
+    chosen; the ``tested`` year decides nothing. ``rows`` may be folded
+    (see ``P.weighted_rows``)."""
+    known = P.weighted_rows(rows, PER_SITE_MWH)
     year = {y: known.where(F.col("annee") == y).persist(StorageLevel.MEMORY_AND_DISK)
             for y in (fitted, validated, tested)}
     models = P.candidate_models(year[fitted], MODEL_FEATURES, DASHBOARD_CATEGORIES)
@@ -92,7 +93,8 @@ def choose_model(rows: DataFrame, path: str, fitted: int = 2021, validated: int
 
 def select_consumption_model(spark: SparkSession, root: str) -> DataFrame:
     """The kinds of consumption model with their errors on years they have not seen."""
-    rows = T.analysis_table(spark, root).select("annee", PER_SITE_MWH, *MODEL_FEATURES, *DASHBOARD_CATEGORIES)
+    rows = T.analysis_table(spark, root, fold=True).select(
+        "annee", PER_SITE_MWH, "weight", "spread", *MODEL_FEATURES, *DASHBOARD_CATEGORIES)
     found = choose_model(rows, scratch_path(spark, "chosen-model"))
     return spark.createDataFrame(found, "model string, validation_rmse_kwh double, test_rmse_kwh double, chosen boolean")
 
